@@ -46,9 +46,10 @@ def route_key(c: Column | str) -> Column:
 
 
 def first_valid(*cols: Column) -> Column:
-    """The first value that is neither null nor a missing-cell token, else null."""
-    expr = F.lit(None).cast("string")
-    for c in reversed(cols):
+    """Resolve alias columns: the first value that is neither null nor a
+    missing-cell token; when none is, the last alias as written."""
+    expr = cols[-1]
+    for c in reversed(cols[:-1]):
         expr = F.when(~is_na(c), c).otherwise(expr)
     return expr
 

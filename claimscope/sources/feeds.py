@@ -195,3 +195,25 @@ __all__ = [
     "feed_order", "feed_rank", "load_claims", "load_damage_claims",
     "load_shortage_claims", "map_aliases", "raw_feeds", "unify_claims",
 ]
+
+
+def _feed_sql(kind: str) -> str:
+    part = CLAIMS_SQL.split("\nUNION ALL\n")[0 if kind == DAMAGE else 1]
+    return part
+
+
+# DuckDB statements of each conformed feed on its own.
+LOAD_DAMAGE_CLAIMS_SQL = _feed_sql(DAMAGE)
+LOAD_SHORTAGE_CLAIMS_SQL = _feed_sql(SHORTAGE)
+
+
+def _aliases_sql() -> str:
+    from claimscope.sources import sqltext as q
+    return (f"SELECT 'Dano' AS kind, line_id, {q.first_valid('cliente', 'name1')} AS customer_raw, "
+            f"{q.first_valid('motorista', 'motorista_ultima_viagem')} AS courier_raw FROM damage_claims "
+            f"UNION ALL SELECT 'Falta', line_id, {q.first_valid('name1', 'cliente')}, "
+            f"motorista_ultima_viagem FROM shortage_claims")
+
+
+# DuckDB statement of the alias resolution of both feeds.
+MAP_ALIASES_SQL = _aliases_sql()

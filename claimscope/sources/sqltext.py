@@ -33,8 +33,8 @@ def clean(x: str) -> str:
 
 
 def first_valid(*cols: str) -> str:
-    whens = " ".join(f"WHEN NOT {is_na(c)} THEN {c}" for c in cols)
-    return f"(CASE {whens} END)"
+    whens = " ".join(f"WHEN NOT {is_na(c)} THEN {c}" for c in cols[:-1])
+    return f"(CASE {whens} ELSE {cols[-1]} END)" if whens else cols[-1]
 
 
 def route(x: str) -> str:
