@@ -142,5 +142,5 @@ def run_dossier(dossier: Dossier, out_dir: str) -> DataFrame:
     """Write every side table and the main table under out_dir; return the
     main table as written."""
     for name, df in dossier.parts.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return write_table(dossier.main, f"{out_dir}/main")

@@ -24,8 +24,9 @@ from claimscope.operators import (
 )
 from claimscope.plans import dossiers
 from claimscope.plans.output import job_dir, write_table
+from claimscope.plans.store import claims_table
 from claimscope.sources.feeds import (
-    DAMAGE_FEED, SHORTAGE_FEED, load_claims as _load_claims, load_damage_claims as _load_damage,
+    DAMAGE_FEED, SHORTAGE_FEED, load_damage_claims as _load_damage,
     load_shortage_claims as _load_shortage, map_aliases as _map_aliases, raw_feeds,
 )
 from claimscope.sources.delimited import normalize_headers
@@ -33,18 +34,13 @@ from claimscope.sources.tables import read_table
 
 
 def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_claims(spark, data_dir)
+    return claims_table(spark, data_dir)
 
 
 def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.build_route_dimension(read_table(spark, data_dir, "delivery_notes"))
 
 
-def _staged_claims(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Claims written once under the job's folder, for jobs with many outputs."""
-    return write_table(_claims(spark, data_dir), f"{job_dir(spark, job)}/_claims")
-
-
 # ---------------------------------------------------------------- cleaning ---
 
 def _raw_field(spark: SparkSession, data_dir: str, damage_col: str, shortage_col: str) -> DataFrame:
@@ -120,8 +116,9 @@ def load_shortage_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unified claims of both feeds, written as the `claims` table."""
-    return write_table(_claims(spark, data_dir), f"{job_dir(spark, 'claims')}/table")
+    """Unified claims of both feeds, as the stored `claims` table (written
+    once per version of the raw feeds; a missing feed is logged and skipped)."""
+    return claims_table(spark, data_dir)
 
 
 def build_route_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,12 +369,12 @@ def branch_trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claims measure per courier."""
-    return scorecards.courier_scorecard(_staged_claims(spark, data_dir, "courier_scorecard"))
+    return scorecards.courier_scorecard(_claims(spark, data_dir))
 
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claims measure per customer."""
-    return scorecards.customer_scorecard(_staged_claims(spark, data_dir, "customer_scorecard"))
+    return scorecards.customer_scorecard(_claims(spark, data_dir))
 
 
 def followup_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,7 +391,7 @@ def followup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_claim_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problem counts per feed; failing lines are written as a quarantine table."""
     raw = raw_feeds(spark, data_dir)
-    quality.quarantine(raw).write.mode("overwrite").parquet(
+    quality.quarantine(raw).write.parquet(
         f"{job_dir(spark, 'validate_claim_feeds')}/quarantine")
     return quality.validate_claim_feeds(raw)
 
@@ -411,7 +408,7 @@ def report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the six report datasets and list the rows written."""
-    claims = _staged_claims(spark, data_dir, "export_reports")
+    claims = _claims(spark, data_dir)
     fu = read_table(spark, data_dir, "followups")
     tables = {
         "overview": reports.drill_down(claims),
@@ -447,24 +444,25 @@ def approx_quantity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 # ------------------------------------------------------------------- tabs ---
 
 def _run(spark: SparkSession, job: str, dossier: dossiers.Dossier) -> DataFrame:
+    """Write the dossier into a fresh run folder of `job`; return its main table."""
     return dossiers.run_dossier(dossier, job_dir(spark, job))
 
 
 def overview_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Overview tab: KPIs plus rankings, kind split, detail and report."""
-    claims = _staged_claims(spark, data_dir, "overview_dossier")
+    claims = _claims(spark, data_dir)
     return _run(spark, "overview_dossier", dossiers.overview_dossier(claims, spec))
 
 
 def damage_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Damage tab."""
-    claims = _staged_claims(spark, data_dir, "damage_dossier")
+    claims = _claims(spark, data_dir)
     return _run(spark, "damage_dossier", dossiers.damage_dossier(claims, spec))
 
 
 def shortage_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Shortage tab."""
-    claims = _staged_claims(spark, data_dir, "shortage_dossier")
+    claims = _claims(spark, data_dir)
     return _run(spark, "shortage_dossier", dossiers.shortage_dossier(claims, spec))
 
 
@@ -476,23 +474,23 @@ def abc_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
 
 def courier_recurrence_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Courier recurrence tab."""
-    claims = _staged_claims(spark, data_dir, "courier_recurrence_dossier")
+    claims = _claims(spark, data_dir)
     return _run(spark, "courier_recurrence_dossier",
                 dossiers.recurrence_dossier(claims, spec, "courier"))
 
 
 def customer_recurrence_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Customer recurrence tab."""
-    claims = _staged_claims(spark, data_dir, "customer_recurrence_dossier")
+    claims = _claims(spark, data_dir)
     return _run(spark, "customer_recurrence_dossier",
                 dossiers.recurrence_dossier(claims, spec, "customer"))
 
 
 def route_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Routes tab: writes the route dimension, then the tables over it."""
-    claims = _staged_claims(spark, data_dir, "route_dossier")
-    routes = write_table(_routes(spark, data_dir), f"{job_dir(spark, 'route_dossier')}/routes")
-    return _run(spark, "route_dossier", dossiers.route_dossier(claims, routes, spec))
+    out = job_dir(spark, "route_dossier")
+    routes = write_table(_routes(spark, data_dir), f"{out}/routes")
+    return dossiers.run_dossier(dossiers.route_dossier(_claims(spark, data_dir), routes, spec), out)
 
 
 def followup_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,5 +507,5 @@ def fraud_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
 
 def trend_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Trends tab."""
-    claims = _staged_claims(spark, data_dir, "trend_dossier")
+    claims = _claims(spark, data_dir)
     return _run(spark, "trend_dossier", dossiers.trend_dossier(claims, spec))

@@ -3,9 +3,14 @@
 Outputs go to a shared folder: the `claimscope.output.dir` setting when the
 session has one, else a `claimscope` folder inside the session's
 `spark.checkpoint.dir` (the folder the cluster shares for checkpoints).
+Every run writes into a new folder, so no job ever deletes earlier output;
+readers take the newest complete run.
 """
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,23 +18,68 @@ def output_root(spark: SparkSession) -> str:
     """The shared folder under which jobs write their tables."""
     root = spark.conf.get("claimscope.output.dir", None)
     if not root:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+        base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         if not base:
             raise RuntimeError("set claimscope.output.dir or spark.checkpoint.dir to a shared folder")
         root = base.rstrip("/") + "/claimscope"
     return root.rstrip("/")
 
 
+def run_id() -> str:
+    """A new, time-ordered name for one run's output folder."""
+    return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
-    """Folder of one job's outputs."""
-    return f"{output_root(spark)}/{job}"
+    """A fresh folder for this run of `job`: <root>/<job>/<run id>."""
+    return f"{output_root(spark)}/{job}/{run_id()}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the Parquet table at `path` with `df` and return it read back."""
-    writer = df.write.mode("overwrite")
+    """Write `df` as a Parquet table at a new `path` and return it read back."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    out = df.sparkSession.read.parquet(path)
-    return out.select(*df.columns)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of input files.
+
+    Any new, removed or rewritten input file changes the digest.
+    """
+    import hashlib
+    h = hashlib.sha256()
+    for path in sorted(paths):
+        p, fs = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:20]
+
+
+def latest_complete(spark: SparkSession, folder: str) -> str | None:
+    """The newest run folder under `folder` whose write committed (_SUCCESS)."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    runs = sorted((s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
+    jvm = spark.sparkContext._jvm
+    for run in runs:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(run + "/_SUCCESS")):
+            return run
+    return None

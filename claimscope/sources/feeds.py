@@ -139,6 +139,18 @@ def load_claims(spark: SparkSession, data_dir: str,
     return unify_claims(damage, shortage)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A small or unsplittable input (one Parquet row group) is read by a
+    single task; the cleaning expressions are CPU-bound, so such an input is
+    dealt round-robin over the cores first.  Large inputs, which already
+    have many splits, are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw feeds aligned for field-level audits: kind, line_id and raw fields."""
     def pick(raw: DataFrame, spec: FeedSpec) -> DataFrame:
