@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimscope.constants import DAMAGE, NO_ROUTE_DATA, SHORTAGE, UNKNOWN, UNMATCHED_CITY
 from claimscope.functions import is_na, is_unknown_key, parse_decimal_comma, strip_ws
 from claimscope.operators.rankings import top_k
+from claimscope.operators.windows import modal_value
 from claimscope.sources import sqltext as q
 from claimscope.sources.feeds import with_claims
 
@@ -31,14 +32,18 @@ def build_route_dimension(notes: DataFrame) -> DataFrame:
     lowest value, 'N/A' when none) and mean parsed coordinates.
 
     Repeated notes are kept on purpose, so they weigh in the modes and means.
-    `mode` is a partial aggregate, so a busy route is combined map-side.
+    Each mode is picked from (route, value) counts, so a busy route is
+    combined map-side; the three per-route results share one partitioning.
     """
-    return (notes.where(~is_na("rota"))
-            .groupBy(note_route().alias("route"))
-            .agg(F.coalesce(F.mode(_valid("cidade"), True), F.lit("N/A")).alias("city"),
-                 F.coalesce(F.mode(_valid("bairro"), True), F.lit("N/A")).alias("district"),
-                 F.avg(parse_decimal_comma("latitude")).alias("latitude"),
-                 F.avg(parse_decimal_comma("longitude")).alias("longitude")))
+    valid = notes.where(~is_na("rota")).select(
+        note_route().alias("route"), _valid("cidade").alias("city"),
+        _valid("bairro").alias("district"),
+        parse_decimal_comma("latitude").alias("lat"), parse_decimal_comma("longitude").alias("lon"))
+    coords = valid.groupBy("route").agg(F.avg("lat").alias("latitude"), F.avg("lon").alias("longitude"))
+    return (coords.join(modal_value(valid, ["route"], "city"), "route", "left")
+            .join(modal_value(valid, ["route"], "district"), "route", "left")
+            .select("route", F.coalesce("city", F.lit("N/A")).alias("city"),
+                    F.coalesce("district", F.lit("N/A")).alias("district"), "latitude", "longitude"))
 
 
 def route_totals(claims: DataFrame) -> DataFrame:

@@ -38,15 +38,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """Label every node with the lowest node of its component and the size.
 
     Input: an edge list of string node labels.  Output: node, component, size.
-    Runs until a round changes nothing; each round ends with one count.
+    Runs until a round changes nothing; each round checkpoints its edges and
+    runs one aggregate to compare them with the previous round's.
     """
+    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).checkpoint(eager=True)
+    src, dst = "src", "dst"
     e = _normalize(edges, src, dst).checkpoint(eager=True)
+    size = e.count()
     while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        same_size = nxt.count() == e.count()
-        if same_size and nxt.join(e, ["u", "v"], "left_anti").isEmpty():
+        stats = (nxt.join(e.withColumn("_old", F.lit(1)), ["u", "v"], "left")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count("_old").alias("kept")).first())
+        if stats["n"] == size and stats["kept"] == size:
             break
-        e = nxt
+        e, size = nxt, stats["n"]
     # At the fixed point every node is joined to its component's lowest node.
     adj = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     labels = adj.groupBy(F.col("u").alias("node")).agg(

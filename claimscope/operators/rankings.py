@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.operators.windows import modal_value
 from claimscope.sources.feeds import with_claims
 
 
@@ -43,12 +44,15 @@ def top_categories(claims: DataFrame, k: int = 10, kind: str | None = None) -> D
 def courier_leaderboard(claims: DataFrame, k: int = 10, kind: str | None = None) -> DataFrame:
     """top_couriers with each courier's modal branch over the same lines.
 
-    Items and the modal branch come from one aggregate, so the lookup of the
-    branch costs no join.
+    The modal branch is computed only for the k ranked couriers: their names
+    (at most k rows, so a bounded broadcast) select their lines first.
     """
-    totals = (_kind(claims, kind).groupBy("courier")
-              .agg(F.sum("quantity").alias("items"), F.mode("branch", True).alias("branch")))
-    return top_k(totals, [F.desc("items"), F.asc("courier")], k)
+    lines = _kind(claims, kind)
+    top = top_couriers(lines, k)
+    theirs = lines.join(F.broadcast(top.select("courier")), "courier", "left_semi")
+    branch = modal_value(theirs, ["courier"], "branch")
+    return (top.join(F.broadcast(branch), "courier", "left")
+            .select("rank", "courier", "items", "branch").orderBy("rank"))
 
 
 def _top_sql(key: str, k: int, kind: str | None = None) -> str:

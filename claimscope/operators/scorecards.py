@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimscope.constants import DAMAGE, SHORTAGE
 from claimscope.operators.audit import RuleSet, fraud_alerts
 from claimscope.operators.pareto import abc_classes
+from claimscope.operators.windows import modal_value
 
 
 def _kind_sum(kind: str):
@@ -27,10 +28,10 @@ def _base(claims: DataFrame, key: str, with_branch: bool) -> DataFrame:
             _kind_sum(SHORTAGE).alias("missing"),
             # Period labels are at most thirteen, so this set stays tiny.
             F.size(F.collect_set("period")).cast("bigint").alias("periods")]
+    base = claims.groupBy(key).agg(*aggs).withColumn("items", F.col("damaged") + F.col("missing"))
     if with_branch:
-        aggs.append(F.mode("branch", True).alias("branch"))
-    return (claims.groupBy(key).agg(*aggs)
-            .withColumn("items", F.col("damaged") + F.col("missing")))
+        base = base.join(modal_value(claims, [key], "branch"), key, "left")
+    return base
 
 
 def courier_scorecard(claims: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame:

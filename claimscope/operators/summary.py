@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.constants import DAMAGE, NO_CHANNEL, SHORTAGE, UNKNOWN
+from claimscope.operators.windows import modal_value
 from claimscope.sources.feeds import with_claims
 
 
@@ -64,7 +65,7 @@ def volume_by_branch(claims: DataFrame, kind: str | None = None) -> DataFrame:
 
 def modal_branch(claims: DataFrame) -> DataFrame:
     """Each courier's most frequent branch by lines; ties go to the lowest branch."""
-    return claims.groupBy("courier").agg(F.mode("branch", True).alias("branch"))
+    return modal_value(claims, ["courier"], "branch")
 
 
 def facet_values(claims: DataFrame) -> DataFrame:

@@ -64,3 +64,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return (df.groupBy(*keys).agg(F.min(ordered).alias("_first"))
             .select(*[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in rest])
             .select(*df.columns))
+
+
+def modal_value(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
+    """Most frequent non-null `value` per key; ties go to the lowest value.
+
+    Rows are first counted per (key, value) with a map-side combined hash
+    aggregate; the pick then runs over one row per distinct value of a key,
+    so even a key holding a third of all rows costs only a handful of rows.
+    """
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(*keys).orderBy(F.desc("_n"), F.asc(value))
+    return (counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+            .select(*keys, F.col(value).alias(alias or value)))

@@ -24,7 +24,7 @@ from claimscope.operators import (
 )
 from claimscope.plans import dossiers
 from claimscope.plans.output import job_dir, write_table
-from claimscope.plans.store import claims_table
+from claimscope.plans.store import claims_table, routes_table
 from claimscope.sources.feeds import (
     DAMAGE_FEED, SHORTAGE_FEED, load_damage_claims as _load_damage,
     load_shortage_claims as _load_shortage, map_aliases as _map_aliases, raw_feeds,
@@ -38,7 +38,7 @@ def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geography.build_route_dimension(read_table(spark, data_dir, "delivery_notes"))
+    return routes_table(spark, data_dir)
 
 
 # ---------------------------------------------------------------- cleaning ---
@@ -122,8 +122,9 @@ def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_route_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per route from both note exports, written as the `routes` table."""
-    return write_table(_routes(spark, data_dir), f"{job_dir(spark, 'routes')}/table")
+    """One row per route from both note exports, as the stored `routes` table
+    (written once per version of the delivery notes)."""
+    return routes_table(spark, data_dir)
 
 
 def load_followups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,10 +391,9 @@ def followup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_claim_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problem counts per feed; failing lines are written as a quarantine table."""
-    raw = raw_feeds(spark, data_dir)
-    quality.quarantine(raw).write.parquet(
-        f"{job_dir(spark, 'validate_claim_feeds')}/quarantine")
-    return quality.validate_claim_feeds(raw)
+    path = f"{job_dir(spark, 'validate_claim_feeds')}/quarantine"
+    quality.quarantine(raw_feeds(spark, data_dir)).write.parquet(path)
+    return quality.issue_counts(spark.read.parquet(path))
 
 
 def late_claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,8 +489,8 @@ def customer_recurrence_dossier(spark: SparkSession, data_dir: str, spec=None) -
 def route_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Routes tab: writes the route dimension, then the tables over it."""
     out = job_dir(spark, "route_dossier")
-    routes = write_table(_routes(spark, data_dir), f"{out}/routes")
-    return dossiers.run_dossier(dossiers.route_dossier(_claims(spark, data_dir), routes, spec), out)
+    return dossiers.run_dossier(
+        dossiers.route_dossier(_claims(spark, data_dir), _routes(spark, data_dir), spec), out)
 
 
 def followup_dossier(spark: SparkSession, data_dir: str) -> DataFrame:

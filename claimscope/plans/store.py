@@ -38,3 +38,16 @@ def claims_table(spark: SparkSession, data_dir: str,
         path = f"{folder}/{run_id()}"
         build_claims(spark, data_dir, shortage_company).write.partitionBy("kind").parquet(path)
     return spark.read.parquet(path).select(*CLAIM_COLUMNS)
+
+
+def routes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route dimension of a data folder, written once per version of its notes."""
+    from claimscope.operators.geography import build_route_dimension
+    version = fingerprint(spark, [table_path(data_dir, "delivery_notes")])
+    folder = f"{output_root(spark)}/routes/{version}"
+    path = latest_complete(spark, folder)
+    if path is None:
+        path = f"{folder}/{run_id()}"
+        notes = spread(read_table(spark, data_dir, "delivery_notes"))
+        build_route_dimension(notes).write.parquet(path)
+    return spark.read.parquet(path).select("route", "city", "district", "latitude", "longitude")

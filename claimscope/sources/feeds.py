@@ -165,8 +165,8 @@ def raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
             first_valid(*[_present(raw, c) for c in spec.customer]).alias("raw_customer"),
             first_valid(*[_present(raw, c) for c in spec.courier]).alias("raw_courier"),
         )
-    return pick(read_table(spark, data_dir, "damage_claims"), DAMAGE_FEED).unionByName(
-        pick(read_table(spark, data_dir, "shortage_claims"), SHORTAGE_FEED))
+    return pick(spread(read_table(spark, data_dir, "damage_claims")), DAMAGE_FEED).unionByName(
+        pick(spread(read_table(spark, data_dir, "shortage_claims")), SHORTAGE_FEED))
 
 
 def _claims_sql() -> str:

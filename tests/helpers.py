@@ -23,7 +23,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
@@ -38,7 +38,19 @@ def _norm(v):
 def canonical(df: pd.DataFrame) -> list[tuple]:
     out = [tuple(_norm(None if (not isinstance(x, (list, tuple, str)) and pd.isna(x)) else x) for x in rec)
            for rec in df.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), _key(x)) for x in r))
+
+
+def _key(x):
+    if x is None:
+        return 0
+    return round(x, 4) if isinstance(x, float) else x
+
+
+def same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same(spark_df, con, sql: str):
@@ -48,4 +60,4 @@ def assert_same(spark_df, con, sql: str):
     a, b = canonical(got), canonical(want)
     assert len(a) == len(b)
     for x, y in zip(a, b):
-        assert x == y
+        assert len(x) == len(y) and all(same(u, v) for u, v in zip(x, y)), (x, y)
