@@ -27,10 +27,12 @@ from claimscope.plans.output import job_dir, write_table
 from claimscope.plans.store import claims_table, routes_table
 from claimscope.sources.feeds import (
     DAMAGE_FEED, SHORTAGE_FEED, load_damage_claims as _load_damage,
-    load_shortage_claims as _load_shortage, map_aliases as _map_aliases, raw_feeds,
+    load_shortage_claims as _load_shortage, map_aliases as _map_aliases, raw_feeds, unify_claims,
 )
 from claimscope.sources.delimited import normalize_headers
-from claimscope.sources.tables import read_table
+from claimscope.sources.tables import RAW_SCHEMAS, read_table
+from claimscope.streaming import merges
+from claimscope.streaming import tables as merges_tables
 
 
 def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,3 +511,41 @@ def trend_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Trends tab."""
     claims = _claims(spark, data_dir)
     return _run(spark, "trend_dossier", dossiers.trend_dossier(claims, spec))
+
+
+# ---------------------------------------------------------------- merges ---
+
+def _month_batches(df: DataFrame, ts: str) -> list[str]:
+    """Distinct 'yyyy-MM' months of a timestamp column, oldest first (bounded by the calendar)."""
+    return [r[0] for r in df.select(F.date_format(ts, "yyyy-MM").alias("m")).distinct()
+            .orderBy("m").collect()]
+
+
+def upsert_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both feeds, one export month at a time, into a new claims table
+    keyed by (kind, line_id); the first month is merged twice to show that a
+    re-merged batch adds nothing."""
+    table = f"{job_dir(spark, 'upsert_claim_lines')}/claims"
+    feeds = [(_load_damage, normalize_headers(read_table(spark, data_dir, "damage_claims"))),
+             (_load_shortage, normalize_headers(read_table(spark, data_dir, "shortage_claims")))]
+    months = sorted(set().union(*[_month_batches(raw, "exported_at") for _, raw in feeds]))
+    for month in months + months[:1]:
+        d, s = (conform(raw.where(F.date_format("exported_at", "yyyy-MM") == month))
+                for conform, raw in feeds)
+        merges.upsert_claim_lines(spark, table, unify_claims(d, s))
+    return merges_tables.read_insert_only(spark, table, _claims_schema(spark))
+
+
+def _claims_schema(spark: SparkSession):
+    return _load_damage(spark.createDataFrame([], RAW_SCHEMAS["damage_claims"])).schema
+
+
+def access_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the access log, one month of arrival (received_at) at a time, into
+    a per-login session counter; the first month is merged twice."""
+    state = job_dir(spark, "access_counter_upsert")
+    log = read_table(spark, data_dir, "access_log")
+    months = _month_batches(log, "received_at")
+    for month in months + months[:1]:
+        merges.merge_access_batch(spark, state, log.where(F.date_format("received_at", "yyyy-MM") == month))
+    return merges.access_counter(spark, state)

@@ -229,3 +229,6 @@ def _aliases_sql() -> str:
 
 # DuckDB statement of the alias resolution of both feeds.
 MAP_ALIASES_SQL = _aliases_sql()
+
+# DuckDB statement of the claims table with one row per (kind, line_id).
+DISTINCT_CLAIM_LINES_SQL = with_claims("SELECT DISTINCT * FROM claims")
