@@ -61,14 +61,17 @@ def scan_with_preamble(spark: SparkSession, paths: str | Sequence[str], columns:
     """CSV exports whose header line follows a banner of unknown length.
 
     Files are read headerless with `columns` as an all-text schema.  The
-    header line of each file is the row whose first field equals
-    `header_marker`; rows after it (by position within the file) are data.
-    The per-file header positions are one row per file, a bounded table.
+    header line of each file is the first row whose first field equals
+    `header_marker`; rows after it are data.  A row's position in its file is
+    (start offset of its split, id within the split), which orders rows
+    correctly however a file is split.  Header positions are one row per
+    file, so that table is bounded by the number of files.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     rows = (_csv(spark, sep, encoding, False).schema(schema).csv(paths)
             .withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_pos", F.monotonically_increasing_id()))
+            .withColumn("_pos", F.struct(F.col("_metadata.file_block_start").alias("block"),
+                                         F.monotonically_increasing_id().alias("row"))))
     headers = (rows.where(F.col(columns[0]) == header_marker)
                .groupBy("_file").agg(F.min("_pos").alias("_header_pos")))
     data = rows.join(F.broadcast(headers), "_file").where(F.col("_pos") > F.col("_header_pos"))
