@@ -113,6 +113,44 @@ def load_shortage_claims(raw: DataFrame,
     return conform_feed(raw, spec)
 
 
+def tag_source(df: DataFrame, constants: dict[str, str]) -> DataFrame:
+    """Stamp constant columns on every line of a feed (e.g. kind, channel)."""
+    return df.withColumns({name: F.lit(value) for name, value in constants.items()})
+
+
+# Defaults of canonical columns a source lacks or leaves null.
+_TEXT_DEFAULT = UNKNOWN
+
+
+def conform_schema(df: DataFrame) -> DataFrame:
+    """Canonical claim columns in order: absent ones added, nulls filled.
+
+    Text columns default to unknown, quantity to 0; the claim time and the
+    description stay null; line_id is kept as given.
+    """
+    def column(name: str) -> Column:
+        present = name in df.columns
+        if name == "quantity":
+            return F.coalesce(F.col(name).cast("double"), F.lit(0.0)) if present else F.lit(0.0)
+        if name == "occurred_at":
+            return F.col(name).cast("timestamp_ntz") if present else F.lit(None).cast("timestamp_ntz")
+        if name == "line_id":
+            return F.col(name).cast("bigint") if present else F.lit(None).cast("bigint")
+        if name == "description":
+            return F.col(name).cast("string") if present else F.lit(None).cast("string")
+        return F.coalesce(F.col(name).cast("string"), F.lit(_TEXT_DEFAULT)) if present \
+            else F.lit(_TEXT_DEFAULT)
+    return df.select(*[column(c).alias(c) for c in CLAIM_COLUMNS])
+
+
+def union_notes(*exports: DataFrame) -> DataFrame:
+    """UNION ALL of delivery-note exports aligned by column name; repeats stay."""
+    out = exports[0]
+    for e in exports[1:]:
+        out = out.unionByName(e, allowMissingColumns=True)
+    return out
+
+
 def unify_claims(damage: DataFrame, shortage: DataFrame) -> DataFrame:
     """UNION ALL of both conformed feeds, damage first; repeats are kept."""
     cols = list(CLAIM_COLUMNS)

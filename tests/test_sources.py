@@ -116,3 +116,15 @@ def test_schema_types_are_stable(spark):
     schema = load_shortage_claims(empty).schema
     assert schema["quantity"].dataType == T.DoubleType()
     assert schema["occurred_at"].dataType == T.TimestampNTZType()
+
+
+def test_conform_schema_and_tags(spark):
+    from claimscope.sources.feeds import conform_schema, tag_source, union_notes
+    df = spark.createDataFrame([("C1", None, "3"), (None, "B", None)], "customer string, branch string, quantity string")
+    out = conform_schema(tag_source(df, {"kind": "Dano", "channel": "N/A"}))
+    rows = [tuple(r) for r in out.select("kind", "customer", "branch", "quantity", "channel", "route").collect()]
+    assert rows == [("Dano", "C1", "Não Identificado", 3.0, "N/A", "Não Identificado"),
+                    ("Dano", "Não Identificado", "B", 0.0, "N/A", "Não Identificado")]
+    a = spark.createDataFrame([("1", "X")], "rota string, cidade string")
+    b = spark.createDataFrame([("1", "Y")], "rota string, bairro string")
+    assert union_notes(a, b, a).count() == 3
