@@ -26,7 +26,7 @@ from claimscope.plans import dossiers
 from claimscope.plans.output import job_dir, write_table
 from claimscope.plans.store import claims_table, routes_table
 from claimscope.sources.feeds import (
-    DAMAGE_FEED, SHORTAGE_FEED, load_damage_claims as _load_damage,
+    DAMAGE_FEED, SHORTAGE_FEED, load_damage_claims as _load_damage, with_claims,
     load_shortage_claims as _load_shortage, map_aliases as _map_aliases, raw_feeds, unify_claims,
 )
 from claimscope.sources.delimited import normalize_headers
@@ -146,29 +146,48 @@ def first_line_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.first_line_per_order(_claims(spark, data_dir))
 
 
-def filter_quantity_cap(spark: SparkSession, data_dir: str, cap: float = 100.0) -> DataFrame:
+# Example selection used by the single-filter jobs when run without parameters:
+# hide lines above 100 items, keep the second half of 2025, one branch spelling,
+# two channel spellings.
+EXAMPLE_CAP = 100.0
+EXAMPLE_START, EXAMPLE_END = dt.date(2025, 7, 1), dt.date(2025, 12, 31)
+EXAMPLE_BRANCH = "CD Aramis"
+EXAMPLE_CHANNELS = ("Revenda", "VENDA DIRETA")
+
+
+def filter_quantity_cap(spark: SparkSession, data_dir: str, cap: float | None = EXAMPLE_CAP) -> DataFrame:
     """Claim lines at or below a quantity cap."""
     return filters.filter_quantity_cap(_claims(spark, data_dir), cap)
 
 
-def filter_date_range(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
-    """Claim lines within an inclusive range of whole days."""
-    start_date = start_date or dt.date(2025, 7, 1)
-    end_date = end_date or dt.date(2025, 12, 31)
+def filter_date_range(spark: SparkSession, data_dir: str, start_date: dt.date | None = EXAMPLE_START,
+                      end_date: dt.date | None = EXAMPLE_END) -> DataFrame:
+    """Claim lines within an inclusive range of whole days (all lines if an end is None)."""
     return filters.filter_date_range(_claims(spark, data_dir), start_date, end_date)
 
 
-def filter_equals(spark: SparkSession, data_dir: str, courier=None, branch="CD Aramis",
-                  company=None) -> DataFrame:
-    """Claim lines of a chosen courier, branch and company."""
+def filter_equals(spark: SparkSession, data_dir: str, courier: str | None = None,
+                  branch: str | None = EXAMPLE_BRANCH, company: str | None = None) -> DataFrame:
+    """Claim lines of a chosen courier, branch and company (unset ones filter nothing)."""
     return filters.filter_equals(_claims(spark, data_dir), courier, branch, company)
 
 
-def filter_channels(spark: SparkSession, data_dir: str, channels=("Revenda", "VENDA DIRETA")) -> DataFrame:
-    """Claim lines whose channel is in a list."""
+def filter_channels(spark: SparkSession, data_dir: str,
+                    channels: tuple[str, ...] = EXAMPLE_CHANNELS) -> DataFrame:
+    """Claim lines whose channel is in a list (an empty list keeps all)."""
     return filters.filter_channels(_claims(spark, data_dir), list(channels))
 
 
+# DuckDB statements of the single-filter jobs with their example selection.
+FILTER_QUANTITY_CAP_SQL = with_claims(f"SELECT * FROM claims WHERE quantity <= {EXAMPLE_CAP}")
+FILTER_DATE_RANGE_SQL = with_claims(
+    f"SELECT * FROM claims WHERE occurred_at >= DATE '{EXAMPLE_START}' "
+    f"AND occurred_at < DATE '{EXAMPLE_END}' + INTERVAL 1 DAY")
+FILTER_EQUALS_SQL = with_claims(f"SELECT * FROM claims WHERE branch = '{EXAMPLE_BRANCH}'")
+FILTER_CHANNELS_SQL = with_claims(
+    "SELECT * FROM claims WHERE channel IN (" + ", ".join(f"'{c}'" for c in EXAMPLE_CHANNELS) + ")")
+
+
 def apply_filters(spark: SparkSession, data_dir: str, spec: filters.FilterSpec | None = None) -> DataFrame:
     """Claim lines passing the sidebar selection (all lines with no selection)."""
     return filters.apply_filters(_claims(spark, data_dir), spec)
