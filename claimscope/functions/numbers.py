@@ -27,3 +27,12 @@ def parse_decimal_comma(c: Column | str) -> Column:
     """Coordinate written with a decimal comma ('-23,5') as a double, else null."""
     stripped = strip_ws(F.translate(_col(c), ",", "."))
     return F.when(stripped.rlike(PLAIN_NUMBER), stripped.try_cast("double"))
+
+
+def parse_brazilian_number(c: Column | str) -> Column:
+    """Amount written as '1.234,56' (point thousands, comma decimals) as a double, else null."""
+    stripped = strip_ws(_col(c))
+    plain = F.translate(F.regexp_replace(stripped, r"\.", ""), ",", ".")
+    shaped = stripped.rlike(r"^[+-]?[0-9]{1,3}(\.[0-9]{3})*(,[0-9]+)?$") | \
+        stripped.rlike(r"^[+-]?[0-9]+(,[0-9]+)?$")
+    return F.when(shaped, plain.try_cast("double"))

@@ -19,7 +19,7 @@ from claimscope.functions import (
     parse_quantity, route_key,
 )
 from claimscope.operators import (
-    access, approx, audit, filters, followups, geography, graph, pareto, quality, rankings,
+    access, approx, audit, filters, followups, geography, graph, orders, pareto, quality, rankings,
     recurrence, reports, scorecards, summary, trends,
 )
 from claimscope.plans import dossiers
@@ -404,6 +404,21 @@ def followup_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return followups.followup_preview(read_table(spark, data_dir, "followups"))
 
 
+def followup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-up cases and reimbursed amounts per sheet and status."""
+    return followups.followup_outcomes(read_table(spark, data_dir, "followups"))
+
+
+def cross_feed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with both damage and shortage claims."""
+    return orders.cross_feed_orders(_claims(spark, data_dir))
+
+
+def courier_branch_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Couriers whose claims name two or more branches."""
+    return orders.courier_branch_spread(_claims(spark, data_dir))
+
+
 def followup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of claimed orders with a follow-up, per kind."""
     return followups.followup_coverage(_claims(spark, data_dir),

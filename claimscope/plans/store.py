@@ -4,7 +4,8 @@ Conforming the raw feeds parses every text field of every line; analytics
 should not repeat that work.  `claims_table` writes the conformed claims once
 per version of the raw inputs, partitioned by kind, and every claim job reads
 that table: Parquet column pruning, `kind` partition pruning and pushed
-filters then apply.  A change to any raw input file gives a new version.
+filters (date ranges skip row groups, as lines are stored in claim-time
+order within each task's file) then apply.  A change to any raw input file gives a new version.
 """
 from __future__ import annotations
 
@@ -36,7 +37,11 @@ def claims_table(spark: SparkSession, data_dir: str,
     path = latest_complete(spark, folder)
     if path is None:
         path = f"{folder}/{run_id()}"
-        build_claims(spark, data_dir, shortage_company).write.partitionBy("kind").parquet(path)
+        # Sorting each task's lines by claim time keeps Parquet row-group
+        # statistics tight, so date-range filters skip most row groups.
+        (build_claims(spark, data_dir, shortage_company)
+         .sortWithinPartitions("kind", "occurred_at")
+         .write.partitionBy("kind").parquet(path))
     return spark.read.parquet(path).select(*CLAIM_COLUMNS)
 
 

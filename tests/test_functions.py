@@ -62,3 +62,9 @@ def test_unknown_keys(spark):
     loose = apply(spark, lambda c: is_unknown_key(c, False), values)
     assert strict == [True, True, True, True, True, False, None]
     assert loose == [True, True, True, False, False, False, None]
+
+
+def test_parse_brazilian_number(spark):
+    from claimscope.functions import parse_brazilian_number
+    got = apply(spark, parse_brazilian_number, ["1.234,56", "312,17", " 45 ", "1,234.56", "x", None, "12.34", "-7,5"])
+    assert got == [1234.56, 312.17, 45.0, None, None, None, None, -7.5]
