@@ -22,8 +22,9 @@ def _normalize(edges: DataFrame, a: str, b: str) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     adj = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    out = adj.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _normalize(out, "a", "b")
+    out = adj.where(F.col("v") > F.col("u")).join(low, "u")
+    # v > u >= m, so no self-loop appears; repeats are removed by the small star.
+    return out.select(F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
