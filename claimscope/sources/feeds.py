@@ -185,8 +185,13 @@ def spread(df: DataFrame) -> DataFrame:
     dealt round-robin over the cores first.  Large inputs, which already
     have many splits, are left untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

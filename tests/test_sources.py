@@ -128,3 +128,25 @@ def test_conform_schema_and_tags(spark):
     a = spark.createDataFrame([("1", "X")], "rota string, cidade string")
     b = spark.createDataFrame([("1", "Y")], "rota string, bairro string")
     assert union_notes(a, b, a).count() == 3
+
+
+def test_csv_export_round_trip_matches_parquet(spark, sf0001):
+    """A feed exported as a Latin-1 ';' CSV conforms to the same claims as the table."""
+    from pyspark.sql import functions as F
+    from claimscope.sources.feeds import load_damage_claims
+    raw = read_table(spark, sf0001, "damage_claims")
+    text_cols = [F.col(c).cast("string").alias(c) for c in raw.columns]
+    latin = raw.select(*text_cols).where(
+        F.coalesce(F.concat_ws("", *raw.columns).rlike("[^\\x{00}-\\x{FF}]"), F.lit(False)) == F.lit(False))
+    folder = scratch()
+    (latin.write.option("header", True).option("sep", ";").option("encoding", "ISO-8859-1")
+     .option("quote", '"').option("escape", '"').option("emptyValue", "").option("nullValue", None)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(folder + "/csv"))
+    back = scan_delimited(spark, folder + "/csv", nulls=False)
+    back = back.select(*[F.col(c).cast(raw.schema[c].dataType).alias(c) if c in ("line_id",) else F.col(c)
+                         for c in back.columns])
+    a = load_damage_claims(back).drop("description")
+    b = load_damage_claims(latin.withColumn("line_id", F.col("line_id").cast("bigint"))).drop("description")
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0
