@@ -56,26 +56,31 @@ def route_totals(claims: DataFrame) -> DataFrame:
             .withColumn("total", F.col("damaged") + F.col("missing")))
 
 
-def _locate(df: DataFrame, routes: DataFrame | None) -> DataFrame:
+def _locate(df: DataFrame, routes: DataFrame | None, no_data_label: bool = False) -> DataFrame:
     """Left join city and district onto per-route or per-line rows.
 
-    An unmatched route gets the unmatched-city label and unknown district;
-    when the dimension is empty (no usable note), every row says 'Sem dados'.
+    An unmatched route gets the unmatched-city label and unknown district.
+    With `no_data_label`, an empty or absent dimension (no usable note) makes
+    every row say 'Sem dados' instead; the emptiness test is a scalar
+    subquery, not a driver-side count.
     """
     if routes is None:
-        return df.withColumns({"city": F.lit(NO_ROUTE_DATA), "district": F.lit(NO_ROUTE_DATA)})
+        routes = df.sparkSession.createDataFrame([], "route string, city string, district string")
     dim = routes.select("route", F.col("city").alias("_city"), F.col("district").alias("_district"))
-    has_dim = routes.select(F.count(F.lit(1)) > 0).scalar()
     joined = df.join(dim, "route", "left")
-    city = F.when(has_dim, F.coalesce("_city", F.lit(UNMATCHED_CITY))).otherwise(F.lit(NO_ROUTE_DATA))
-    district = F.when(has_dim, F.coalesce("_district", F.lit(UNKNOWN))).otherwise(F.lit(NO_ROUTE_DATA))
+    city = F.coalesce("_city", F.lit(UNMATCHED_CITY))
+    district = F.coalesce("_district", F.lit(UNKNOWN))
+    if no_data_label:
+        has_dim = routes.select(F.count(F.lit(1)) > 0).scalar()
+        city = F.when(has_dim, city).otherwise(F.lit(NO_ROUTE_DATA))
+        district = F.when(has_dim, district).otherwise(F.lit(NO_ROUTE_DATA))
     return joined.select(*df.columns, city.alias("city"), district.alias("district"))
 
 
 def route_offenders(claims: DataFrame, routes: DataFrame | None) -> DataFrame:
     """Routes with a positive total, located, largest total first."""
     totals = route_totals(claims).where(F.col("total") > 0)
-    return (_locate(totals, routes)
+    return (_locate(totals, routes, no_data_label=True)
             .select("route", "city", "district", "damaged", "missing", "total")
             .orderBy(F.desc("total"), F.asc("route")))
 

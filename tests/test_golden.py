@@ -105,6 +105,8 @@ def test_route_offenders_without_notes(claims, spark):
     empty = geography.build_route_dimension(notes_df(spark).where("false"))
     got = geography.route_offenders(claims, empty).collect()
     assert {(r.city, r.district) for r in got} == {("Sem dados", "Sem dados")}
+    lines = geography.geo_enrich(claims, empty).collect()
+    assert {(r.city, r.district) for r in lines} == {("Não Identificada", "Não Identificado")}
 
 
 def test_top_cities_and_districts(claims, routes):
