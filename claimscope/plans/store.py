@@ -10,6 +10,7 @@ order within each task's file) then apply.  A change to any raw input file gives
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from claimscope.constants import CLAIM_COLUMNS, DEFAULT_SHORTAGE_COMPANY
 from claimscope.plans.output import fingerprint, latest_complete, output_root, run_id
@@ -18,6 +19,17 @@ from claimscope.sources.tables import read_table, table_path
 
 FEEDS = ("damage_claims", "shortage_claims")
 
+# Stored layouts, given to the reader so no job is spent inferring them.
+CLAIMS_SCHEMA = T.StructType([
+    T.StructField(name, T.LongType() if name == "line_id" else
+                  T.DoubleType() if name == "quantity" else
+                  T.TimestampNTZType() if name == "occurred_at" else T.StringType())
+    for name in CLAIM_COLUMNS])
+ROUTES_SCHEMA = T.StructType([
+    T.StructField("route", T.StringType()), T.StructField("city", T.StringType()),
+    T.StructField("district", T.StringType()), T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType())])
+
 
 def build_claims(spark: SparkSession, data_dir: str,
                  shortage_company: str = DEFAULT_SHORTAGE_COMPANY) -> DataFrame:
@@ -42,7 +54,7 @@ def claims_table(spark: SparkSession, data_dir: str,
         (build_claims(spark, data_dir, shortage_company)
          .sortWithinPartitions("kind", "occurred_at")
          .write.partitionBy("kind").parquet(path))
-    return spark.read.parquet(path).select(*CLAIM_COLUMNS)
+    return spark.read.schema(CLAIMS_SCHEMA).parquet(path).select(*CLAIM_COLUMNS)
 
 
 def routes_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +67,4 @@ def routes_table(spark: SparkSession, data_dir: str) -> DataFrame:
         path = f"{folder}/{run_id()}"
         notes = spread(read_table(spark, data_dir, "delivery_notes"))
         build_route_dimension(notes).write.parquet(path)
-    return spark.read.parquet(path).select("route", "city", "district", "latitude", "longitude")
+    return spark.read.schema(ROUTES_SCHEMA).parquet(path)
