@@ -13,28 +13,42 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 DAY_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
 
 
-def parse_claim_date(c: Column | str) -> Column:
-    """Parse claim date text into a TIMESTAMP_NTZ, null when it is no real date.
+def claim_date_fields(stripped: Column) -> Column:
+    """Shape check and numeric fields of stripped date text, as one struct.
 
-    The shape is checked by a regular expression first, then the fields are
-    assembled with try_make_timestamp_ntz, which rejects impossible dates such
-    as 31/02/2026.  Spreadsheet serials ('45123') and other text give null.
+    Fields: iso / dmy (which shape matched) and the six numbers in text
+    order.  Computing this struct in its own projection lets Spark split
+    and check the text once per value.
     """
-    text = strip_ws(_col(c))
-    parts = F.split(text, "[-/ :]")
+    parts = F.split(stripped, "[-/ :]")
 
     def part(i: int) -> Column:
         return F.coalesce(F.try_element_at(parts, F.lit(i)).try_cast("int"), F.lit(0))
 
-    iso = text.rlike(ISO_DATE)
-    dmy = text.rlike(DAY_FIRST_DATE)
-    year = F.when(iso, part(1)).otherwise(part(3))
-    day = F.when(iso, part(3)).otherwise(part(1))
-    month, hour, minute, second = part(2), part(4), part(5), part(6)
-    valid = (iso | dmy) & (hour < 24) & (minute < 60) & (second < 60)
+    return F.struct(stripped.rlike(ISO_DATE).alias("iso"), stripped.rlike(DAY_FIRST_DATE).alias("dmy"),
+                    *[part(i).alias(f"p{i}") for i in range(1, 7)])
+
+
+def claim_date_from_fields(f: Column) -> Column:
+    """The TIMESTAMP_NTZ described by `claim_date_fields`, null when it is no real date."""
+    iso = f["iso"]
+    year = F.when(iso, f["p1"]).otherwise(f["p3"])
+    day = F.when(iso, f["p3"]).otherwise(f["p1"])
+    month, hour, minute, second = f["p2"], f["p4"], f["p5"], f["p6"]
+    valid = (iso | f["dmy"]) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
+def parse_claim_date(c: Column | str) -> Column:
+    """Parse claim date text into a TIMESTAMP_NTZ, null when it is no real date.
+
+    The shape is checked by a regular expression first, then the fields are
+    assembled with try_make_timestamp_ntz, which rejects impossible dates such
+    as 31/02/2026.  Spreadsheet serials ('45123') and other text give null.
+    """
+    return claim_date_from_fields(claim_date_fields(strip_ws(_col(c))))
+
+
 def month_label(ts: Column | str) -> Column:
     """Year-less month label (Jan..Dez) of a timestamp; unknown when null."""
     labels = F.array(*[F.lit(m) for m in MONTH_LABELS])

@@ -10,14 +10,14 @@ from claimscope.functions.text import _col, is_na, strip_ws
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
-def parse_quantity(c: Column | str) -> Column:
+def parse_quantity(c: Column | str, stripped: Column | None = None) -> Column:
     """Claimed quantity as a double; 0 when the text is not a plain number.
 
     '1,5', 'nan', 'inf', '1d' and '1e3' are rejected on purpose: a bare cast
     would accept some of them and NaN would then pass every threshold.
     """
     c = _col(c)
-    stripped = strip_ws(c)
+    stripped = strip_ws(c) if stripped is None else stripped
     return (F.when(is_na(c), F.lit(0.0))
             .when(stripped.rlike(PLAIN_NUMBER), stripped.try_cast("double"))
             .otherwise(F.lit(0.0)))

@@ -28,21 +28,23 @@ def strip_ws(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(WHITESPACE))
 
 
-def clean_text(c: Column | str) -> Column:
+def clean_text(c: Column | str, stripped: Column | None = None) -> Column:
     """Null or missing-cell token -> unknown; otherwise the stripped text.
 
     Case and inner spaces are kept; a stripped value equal to 'nan' in any
-    case is also unknown.  Blank text becomes the empty string.
+    case is also unknown.  Blank text becomes the empty string.  Pass
+    `stripped` (strip_ws of `c` computed in an earlier projection) to strip
+    each value only once.
     """
     c = _col(c)
-    stripped = strip_ws(c)
+    stripped = strip_ws(c) if stripped is None else stripped
     return (F.when(is_na(c) | (F.lower(stripped) == "nan"), F.lit(UNKNOWN))
             .otherwise(stripped))
 
 
-def route_key(c: Column | str) -> Column:
+def route_key(c: Column | str, stripped: Column | None = None) -> Column:
     """Cleaned route code with one trailing '.0' removed ('12.0' -> '12')."""
-    return F.regexp_replace(clean_text(c), r"\.0$", "")
+    return F.regexp_replace(clean_text(c, stripped), r"\.0$", "")
 
 
 def first_valid(*cols: Column) -> Column:

@@ -16,8 +16,9 @@ from claimscope.constants import (
     CLAIM_COLUMNS, DAMAGE, DEFAULT_SHORTAGE_COMPANY, NO_CHANNEL, SHORTAGE, UNKNOWN,
 )
 from claimscope.functions import (
-    clean_text, first_valid, month_label, parse_claim_date, parse_quantity, route_key,
+    clean_text, first_valid, is_na, month_label, parse_quantity, route_key, strip_ws,
 )
+from claimscope.functions.dates import claim_date_fields, claim_date_from_fields
 from claimscope.sources.tables import read_table
 
 
@@ -74,31 +75,64 @@ def map_aliases(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def conform_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Map one raw feed onto the canonical claim columns in a single projection."""
-    occurred_at = parse_claim_date(_present(raw, spec.date))
+    """Map one raw feed onto the canonical claim columns.
+
+    Three narrow projections, which Spark runs in one pipelined stage: the
+    first strips every text field once, the second cleans and parses the
+    stripped values, the third derives the period.  Keeping them apart stops
+    Catalyst from inlining (and so repeating) the strip and the date split.
+    """
     constants = dict(spec.constants)
+    text_cols = {"filial", "categoria", spec.order_id, spec.route, spec.quantity, spec.date,
+                 *spec.customer, *spec.courier}
+    text_cols |= {c for c in (spec.company, spec.channel) if c}
+    text_cols = sorted(c for c in text_cols if c in raw.columns)
+    stripped = raw.select(
+        _present(raw, "line_id").cast("bigint").alias("line_id"),
+        _present(raw, "description").alias("description"),
+        *[F.col(c) for c in text_cols],
+        *[strip_ws(c).alias(f"_t_{c}") for c in text_cols])
+
+    def pair(name: str | None) -> tuple[Column, Column | None]:
+        if name is not None and name in text_cols:
+            return F.col(name), F.col(f"_t_{name}")
+        return F.lit(None).cast("string"), None
+
+    def alias_pair(names: tuple[str, ...]) -> tuple[Column, Column | None]:
+        pairs = [pair(n) for n in names]
+        raw_value = first_valid(*[p[0] for p in pairs])
+        if any(p[1] is None for p in pairs):
+            return raw_value, None
+        value = pairs[-1][1]
+        for r, t in reversed(pairs[:-1]):
+            value = F.when(~is_na(r), t).otherwise(value)
+        return raw_value, value
 
     def text(name: str | None, canonical: str) -> Column:
         if canonical in constants:
             return F.lit(constants[canonical])
-        return clean_text(_present(raw, name))
-
-    return raw.select(
-        F.lit(spec.kind).alias("kind"),
-        _present(raw, "line_id").cast("bigint").alias("line_id"),
-        clean_text(first_valid(*[_present(raw, c) for c in spec.customer])).alias("customer"),
-        clean_text(_present(raw, spec.order_id)).alias("order_id"),
-        clean_text(first_valid(*[_present(raw, c) for c in spec.courier])).alias("courier"),
-        clean_text(_present(raw, "filial")).alias("branch"),
-        clean_text(_present(raw, "categoria")).alias("category"),
-        route_key(_present(raw, spec.route)).alias("route"),
-        parse_quantity(_present(raw, spec.quantity)).alias("quantity"),
-        month_label(occurred_at).alias("period"),
+        return clean_text(*pair(name))
+
+    date_raw, date_t = pair(spec.date)
+    parsed = stripped.select(
+        F.lit(spec.kind).alias("kind"), "line_id",
+        clean_text(*alias_pair(spec.customer)).alias("customer"),
+        clean_text(*pair(spec.order_id)).alias("order_id"),
+        clean_text(*alias_pair(spec.courier)).alias("courier"),
+        clean_text(*pair("filial")).alias("branch"),
+        clean_text(*pair("categoria")).alias("category"),
+        route_key(*pair(spec.route)).alias("route"),
+        parse_quantity(*pair(spec.quantity)).alias("quantity"),
         text(spec.company, "company").alias("company"),
         text(spec.channel, "channel").alias("channel"),
-        occurred_at.alias("occurred_at"),
-        _present(raw, "description").alias("description"),
-    )
+        (claim_date_fields(date_t) if date_t is not None else F.lit(None)).alias("_date"),
+        "description")
+    dated = parsed.withColumn(
+        "occurred_at",
+        claim_date_from_fields(F.col("_date")) if date_t is not None
+        else F.lit(None).cast("timestamp_ntz"))
+    return dated.select(*[month_label("occurred_at").alias("period") if c == "period" else F.col(c)
+                          for c in CLAIM_COLUMNS])
 
 
 def load_damage_claims(raw: DataFrame) -> DataFrame:
