@@ -1,7 +1,7 @@
 """Labels, tokens and defaults shared by every claimscope job.
 
-The literal values below are part of the data contract of the claim exports
-and of the dashboard outputs: they must be written exactly as here.
+The literal values below are fixed by the claim exports and by the
+dashboard's outputs: they must be written exactly as here.
 """
 
 # Label given to any text field that is missing after cleaning.

@@ -57,13 +57,14 @@ def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_di
                    fmt: str = "parquet") -> DataFrame:
     """Write each report as a dataset under out_dir/<name>; list rows written.
 
-    A re-run replaces earlier output.  The returned table counts the rows of
-    the written datasets themselves.
+    `out_dir` must be new (an existing dataset is never overwritten); jobs
+    pass a fresh run folder, so the newest run replaces earlier output for
+    readers.  The returned table counts the rows of the written datasets.
     """
     counts = []
     for name, df in reports.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite").format(fmt)
+        writer = df.write.mode("errorifexists").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)
         writer.save(path)

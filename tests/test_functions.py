@@ -1,4 +1,7 @@
-"""Dirty raw values and what the cleaning functions make of them."""
+"""Dirty raw values and what the cleaning functions make of them.
+
+Every value here (names included) is made up for the tests.
+"""
 import datetime as dt
 
 from pyspark.sql import functions as F
