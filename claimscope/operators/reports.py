@@ -92,3 +92,21 @@ SELECT branch, CAST(line_no AS INTEGER) AS line_no,
                       '[^\x{00}-\x{FF}]', '', 'g') AS text
 FROM (SELECT *, row_number() OVER (PARTITION BY branch ORDER BY CASE WHEN kind = 'Dano' THEN 0 ELSE 1 END, line_id) AS line_no
       FROM claims) WHERE line_no <= 20""")
+
+
+def _export_counts_sql() -> str:
+    known = "NOT (upper({k}) IN ('NÃO IDENTIFICADO', 'NAN', '', 'N/A'))"
+    return with_claims(f"""
+SELECT 'overview' AS report, count(*) AS "rows" FROM claims
+UNION ALL SELECT 'damage', count(*) FROM claims WHERE kind = 'Dano'
+UNION ALL SELECT 'abc', count(DISTINCT courier) FROM claims
+UNION ALL SELECT 'courier_recurrence', least(15, count(DISTINCT courier)) FROM claims WHERE {known.format(k='courier')}
+UNION ALL SELECT 'customer_recurrence', least(15, count(DISTINCT customer)) FROM claims WHERE {known.format(k='customer')}
+UNION ALL SELECT 'followups', count(*) FROM (
+  SELECT row_number() OVER (PARTITION BY sheet ORDER BY row_no) AS rn FROM followups
+  WHERE NOT (motorista IS NULL AND pedido IS NULL AND aberto_em IS NULL AND status IS NULL
+             AND responsavel IS NULL AND valor_ressarcimento IS NULL AND observacao IS NULL)) WHERE rn <= 5""")
+
+
+# DuckDB statement of the rows export_reports writes per dataset.
+EXPORT_REPORTS_SQL = _export_counts_sql()

@@ -144,3 +144,15 @@ def run_dossier(dossier: Dossier, out_dir: str) -> DataFrame:
     for name, df in dossier.parts.items():
         df.write.parquet(f"{out_dir}/{name}")
     return write_table(dossier.main, f"{out_dir}/main")
+
+
+def _kind_row_sql(kind: str) -> str:
+    from claimscope.sources.feeds import with_claims
+    return with_claims(f"""
+SELECT kind, sum(quantity) AS items, count(*) AS claim_lines, sum(quantity) / count(*) AS items_per_line
+FROM claims WHERE kind = '{kind}' GROUP BY kind""")
+
+
+# DuckDB statements of the main tables of the damage and shortage tabs (no selection).
+DAMAGE_DOSSIER_SQL = _kind_row_sql(DAMAGE)
+SHORTAGE_DOSSIER_SQL = _kind_row_sql(SHORTAGE)
