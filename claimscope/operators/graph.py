@@ -70,3 +70,22 @@ def alert_components(alerts: DataFrame) -> DataFrame:
     edges = alerts.select(F.concat(F.lit("M:"), "courier").alias("src"),
                           F.concat(F.lit("C:"), "customer").alias("dst"))
     return connected_components(edges)
+
+
+def _components_sql() -> str:
+    from claimscope.operators.audit import _RULES_CTE
+    from claimscope.sources.feeds import with_claims
+    return with_claims(_RULES_CTE + """,
+e AS (SELECT 'M:' || courier AS src, 'C:' || customer AS dst FROM alerts),
+adj AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e)
+SELECT node, comp AS component, count(*) OVER (PARTITION BY comp) AS size FROM (
+  WITH RECURSIVE cc(node, comp) USING KEY (node) AS (
+    SELECT a, min(least(a, b)) FROM adj GROUP BY a
+    UNION
+    SELECT adj.a, min(cc.comp) FROM cc JOIN adj ON adj.b = cc.node
+    GROUP BY adj.a HAVING min(cc.comp) < (SELECT c2.comp FROM recurring.cc c2 WHERE c2.node = adj.a))
+  SELECT * FROM cc)""")
+
+
+# DuckDB statement of fraud_ring_components (keyed recursion propagating the lowest label).
+FRAUD_RING_COMPONENTS_SQL = _components_sql()
