@@ -100,11 +100,14 @@ def stream_claims_by_day(spark: SparkSession, damage_dir: str, shortage_dir: str
     lines = claim_stream(spark, damage_dir, shortage_dir, max_files_per_trigger)
     dated = lines.where(F.col("occurred_at").isNotNull())
     if watermark:
-        dated = (dated.withColumn("_event", F.col("occurred_at").cast("timestamp"))
+        # The event time is the claim day's own midnight, so grouping by it is
+        # grouping by day in any session time zone, and Spark can evict days
+        # older than the watermark.
+        daily = (dated.withColumn("_event", F.to_date("occurred_at").cast("timestamp"))
                  .withWatermark("_event", watermark)
-                 .groupBy(F.window("_event", "1 day").alias("_w"), "kind"))
-        daily = dated.agg(F.sum("quantity").alias("items"), F.count(F.lit(1)).alias("claim_lines")) \
-            .select(F.to_date(F.col("_w.start")).alias("day"), "kind", "items", "claim_lines")
+                 .groupBy("_event", "kind")
+                 .agg(F.sum("quantity").alias("items"), F.count(F.lit(1)).alias("claim_lines"))
+                 .select(F.to_date("_event").alias("day"), "kind", "items", "claim_lines"))
     else:
         daily = (dated.groupBy(F.to_date("occurred_at").alias("day"), "kind")
                  .agg(F.sum("quantity").alias("items"), F.count(F.lit(1)).alias("claim_lines")))
