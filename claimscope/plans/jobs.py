@@ -448,7 +448,7 @@ def export_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     fu = read_table(spark, data_dir, "followups")
     tables = {
         "overview": reports.drill_down(claims),
-        "damage": reports.kind_drill_down(claims.where(F.col("kind") == DAMAGE)),
+        "damage": reports.drill_down(claims.where(F.col("kind") == DAMAGE)),
         "abc": pareto.abc_classes(claims),
         "courier_recurrence": recurrence.recurrence_summary(claims, "courier", 15),
         "customer_recurrence": recurrence.recurrence_summary(claims, "customer", 15),
