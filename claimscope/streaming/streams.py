@@ -20,6 +20,23 @@ from claimscope.sources.tables import RAW_SCHEMAS
 from claimscope.streaming.tables import merge_snapshot
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a stream runs in.
+
+    A stateful stream keeps as many state partitions as the shuffle setting
+    had when it first started, for its whole life.  Given `state_partitions`,
+    the stream starts in a new session (same cluster, separate settings) with
+    that setting, so the caller's session is left as it is.
+    """
+    if not state_partitions:
+        return spark
+    session = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
+        session.conf.set(key, spark.conf.get(key))
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def read_landing(spark: SparkSession, landing_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing folder of raw export files as a stream (oldest file first)."""
@@ -78,9 +95,9 @@ def stream_high_volume_alerts(spark: SparkSession, damage_dir: str, shortage_dir
     return _run(writer, available_now)
 
 
-def _snapshot_sink(spark: SparkSession, table_dir: str, keys: list[str]):
+def _snapshot_sink(table_dir: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_snapshot(spark, table_dir, batch, keys, name=f"batch-{batch_id:012d}")
+        merge_snapshot(batch.sparkSession, table_dir, batch, keys, name=f"batch-{batch_id:012d}")
     return write
 
 
@@ -88,7 +105,8 @@ def stream_claims_by_day(spark: SparkSession, damage_dir: str, shortage_dir: str
                          table_dir: str, checkpoint_dir: str,
                          watermark: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Maintain items and lines per (day, kind) as claim lines stream in.
 
     Each batch emits the new totals of the days it touched (update mode) and
@@ -97,6 +115,7 @@ def stream_claims_by_day(spark: SparkSession, damage_dir: str, shortage_dir: str
     pass `watermark` (e.g. '150 days') to also let Spark drop days that can
     no longer change.
     """
+    spark = stream_session(spark, state_partitions)
     lines = claim_stream(spark, damage_dir, shortage_dir, max_files_per_trigger)
     dated = lines.where(F.col("occurred_at").isNotNull())
     if watermark:
@@ -112,13 +131,14 @@ def stream_claims_by_day(spark: SparkSession, damage_dir: str, shortage_dir: str
         daily = (dated.groupBy(F.to_date("occurred_at").alias("day"), "kind")
                  .agg(F.sum("quantity").alias("items"), F.count(F.lit(1)).alias("claim_lines")))
     writer = (daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_snapshot_sink(spark, table_dir, ["day", "kind"])))
+              .foreachBatch(_snapshot_sink(table_dir, ["day", "kind"])))
     return _run(writer, available_now)
 
 
 def stream_access_counts(spark: SparkSession, log_dir: str, table_dir: str,
                          checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Count distinct sessions per login continuously from access-log files.
 
     Repeated events are dropped by (login, session) in the stream's state,
@@ -126,9 +146,10 @@ def stream_access_counts(spark: SparkSession, log_dir: str, table_dir: str,
     counts into a snapshot table.  No watermark: an event counts however
     late it arrives (the state store should be RocksDB at scale).
     """
+    spark = stream_session(spark, state_partitions)
     events = read_landing(spark, log_dir, "access_log", max_files_per_trigger)
     counts = (events.select("user_name", "session_id").dropDuplicates(["user_name", "session_id"])
               .groupBy("user_name").agg(F.count(F.lit(1)).alias("sessions")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_snapshot_sink(spark, table_dir, ["user_name"])))
+              .foreachBatch(_snapshot_sink(table_dir, ["user_name"])))
     return _run(writer, available_now)
