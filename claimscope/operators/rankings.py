@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.operators.windows import modal_value
 from claimscope.sources.feeds import with_claims
 
 
@@ -44,15 +43,18 @@ def top_categories(claims: DataFrame, k: int = 10, kind: str | None = None) -> D
 def courier_leaderboard(claims: DataFrame, k: int = 10, kind: str | None = None) -> DataFrame:
     """top_couriers with each courier's modal branch over the same lines.
 
-    The modal branch is computed only for the k ranked couriers: their names
-    (at most k rows, so a bounded broadcast) select their lines first.
+    One scan: lines are reduced to (courier, branch) items and line counts;
+    a window per courier, over one row per branch it worked for, gives its
+    total items and its most frequent branch (ties: lowest); then the k best.
     """
-    lines = _kind(claims, kind)
-    top = top_couriers(lines, k)
-    theirs = lines.join(F.broadcast(top.select("courier")), "courier", "left_semi")
-    branch = modal_value(theirs, ["courier"], "branch")
-    return (top.join(F.broadcast(branch), "courier", "left")
-            .select("rank", "courier", "items", "branch").orderBy("rank"))
+    per = (_kind(claims, kind).groupBy("courier", "branch")
+           .agg(F.sum("quantity").alias("_items"), F.count(F.lit(1)).alias("_n")))
+    by_courier = Window.partitionBy("courier")
+    pick = F.row_number().over(by_courier.orderBy(F.desc("_n"), F.asc("branch")))
+    totals = (per.select("courier", "branch", F.sum("_items").over(by_courier).alias("items"),
+                         pick.alias("_pick"))
+              .where(F.col("_pick") == 1).select("courier", "items", "branch"))
+    return top_k(totals, [F.desc("items"), F.asc("courier")], k).select("rank", "courier", "items", "branch")
 
 
 def _top_sql(key: str, k: int, kind: str | None = None) -> str:
