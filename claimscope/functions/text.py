@@ -44,7 +44,12 @@ def clean_text(c: Column | str, stripped: Column | None = None) -> Column:
 
 def route_key(c: Column | str, stripped: Column | None = None) -> Column:
     """Cleaned route code with one trailing '.0' removed ('12.0' -> '12')."""
-    return F.regexp_replace(clean_text(c, stripped), r"\.0$", "")
+    return drop_dot_zero(clean_text(c, stripped))
+
+
+def drop_dot_zero(c: Column) -> Column:
+    """Text without one trailing '.0' (a suffix test, no regular expression)."""
+    return F.when(c.endswith(".0"), c.substr(F.lit(1), F.length(c) - 2)).otherwise(c)
 
 
 def first_valid(*cols: Column) -> Column:

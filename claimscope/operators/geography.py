@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimscope.constants import DAMAGE, NO_ROUTE_DATA, SHORTAGE, UNKNOWN, UNMATCHED_CITY
 from claimscope.functions import is_na, is_unknown_key, parse_decimal_comma, strip_ws
+from claimscope.functions.text import drop_dot_zero
 from claimscope.operators.rankings import top_k
 from claimscope.operators.windows import modal_value
 from claimscope.sources import sqltext as q
@@ -20,7 +21,7 @@ from claimscope.sources.feeds import with_claims
 
 def note_route(c: str = "rota"):
     """Route key of a delivery note: trimmed text without one trailing '.0'."""
-    return F.regexp_replace(strip_ws(F.col(c)), r"\.0$", "")
+    return drop_dot_zero(strip_ws(F.col(c)))
 
 
 def _valid(c: str):
