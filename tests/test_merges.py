@@ -33,3 +33,16 @@ def test_access_counter_sessions_split_across_batches(spark, sf0001):
     got = {r.user_name: r.sessions for r in merges.access_counter(spark, state).collect()}
     want = {r.user_name: r.sessions for r in access_counts(log).collect()}
     assert got == want
+
+
+def test_export_never_overwrites_a_given_folder(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+    from claimscope.operators.reports import export_reports
+    out = scratch()
+    df = spark.createDataFrame([(1,)], "x int")
+    listing = {r.report: r.rows for r in export_reports(spark, {"one": df}, out).collect()}
+    assert listing == {"one": 1}
+    with pytest.raises(AnalysisException):
+        export_reports(spark, {"one": df.union(df)}, out)
+    assert spark.read.parquet(out + "/one").count() == 1
