@@ -5,64 +5,80 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 each round is a pair of group-by + join steps over the edge list, the number
 of rounds grows with the logarithm of the component size, and the edge list
 is checkpointed every round so lineage stays short.  No step gathers a
-component's nodes in one place.
+component's nodes in one place, and the edges of a hub are dealt over several
+tasks.
 """
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.operators.skew import join_spread
 
-def _normalize(edges: DataFrame, a: str, b: str) -> DataFrame:
+
+def _normalize(edges: DataFrame) -> DataFrame:
     """Undirected edges as (u < v), without self-loops or repeats."""
-    return (edges.select(F.least(a, b).alias("u"), F.greatest(a, b).alias("v"))
-            .where(F.col("u") != F.col("v")).distinct())
+    return (edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+            .where("u != v").distinct())
+
+
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
+                    .alias("e")).select("e.u", "e.v")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    adj = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    adj = _both_ways(e)
     low = adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    out = adj.where(F.col("v") > F.col("u")).join(low, "u")
     # v > u >= m, so no self-loop appears; repeats are removed by the small star.
-    return out.select(F.least("v", "m").alias("u"), F.greatest("v", "m").alias("v"))
+    return join_spread(adj.where("v > u"), low, ["u"], ["v"]).select(F.col("m").alias("u"), "v")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Orient each edge from its larger end: v's smaller neighbours.
     low = e.groupBy("v").agg(F.min("u").alias("m"))
-    moved = e.join(low, "v").select(F.col("u").alias("a"), F.col("m").alias("b"))
-    centres = low.select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _normalize(moved.unionByName(centres), "a", "b")
+    moved = join_spread(e, low, ["v"], ["u"]).select("u", F.col("m").alias("v"))
+    return _normalize(moved.unionByName(low.select(F.col("v").alias("u"), F.col("m").alias("v"))))
+
+
+def _state(e: DataFrame) -> tuple:
+    """Number of edges and a checksum that does not depend on their order."""
+    return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def label_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """`node` and `component`, the lowest node of its component, for all nodes with a neighbour.
+
+    Nodes are whole numbers.  Rounds go on until the edge list stays the same.
+    """
+    e = _normalize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
+    state = _state(e)
+    while state[0]:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, state = state, _state(e)
+        if state == before:
+            break
+    # At the fixed point every node is joined to its component's lowest node.
+    return _both_ways(e).groupBy(F.col("u").alias("node")).agg(F.least(F.col("node"), F.min("v")).alias("component"))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the lowest node of its component and the size.
 
     Input: an edge list of string node labels.  Output: node, component, size.
-    Runs until a round changes nothing; each round checkpoints its edges and
-    runs one aggregate to compare them with the previous round's.
+    Labels are numbered once, in their order, and the rounds work on the numbers.
     """
-    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).checkpoint(eager=True)
-    src, dst = "src", "dst"
-    e = _normalize(edges, src, dst).checkpoint(eager=True)
-    size = e.count()
-    while True:
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        stats = (nxt.join(e.withColumn("_old", F.lit(1)), ["u", "v"], "left")
-                 .agg(F.count(F.lit(1)).alias("n"), F.count("_old").alias("kept")).first())
-        if stats["n"] == size and stats["kept"] == size:
-            break
-        e, size = nxt, stats["n"]
-    # At the fixed point every node is joined to its component's lowest node.
-    adj = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    labels = adj.groupBy(F.col("u").alias("node")).agg(
-        F.least(F.col("node"), F.min("v")).alias("component"))
-    nodes = (edges.select(F.col(src).alias("node"))
-             .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
-    labelled = nodes.join(labels, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("node", "component", "size")
+    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().checkpoint()
+    labels = (edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+              .repartitionByRange("node").sortWithinPartitions("node")
+              .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    numbered = join_spread(edges, labels.select(F.col("node").alias("src"), F.col("id").alias("u")), ["src"], ["dst"])
+    numbered = join_spread(numbered, labels.select(F.col("node").alias("dst"), F.col("id").alias("v")), ["dst"], ["src"])
+    found = label_components(numbered, "u", "v").withColumnRenamed("node", "id")
+    labelled = labels.join(found, "id", "left").select("node", F.coalesce("component", "id").alias("id")).checkpoint()
+    sizes = labelled.groupBy("id").agg(F.count(F.lit(1)).alias("size"))
+    named = sizes.join(labels.withColumnRenamed("node", "component"), "id")
+    return join_spread(labelled, named, ["id"], ["node"]).select("node", "component", "size")
 
 
 def alert_components(alerts: DataFrame) -> DataFrame:
