@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.operators.checkpoints import checkpointed
 from claimscope.operators.skew import join_spread
 
 
@@ -51,10 +52,10 @@ def label_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
 
     Nodes are whole numbers.  Rounds go on until the edge list stays the same.
     """
-    e = _normalize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
+    e = _normalize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).transform(checkpointed)
     state = _state(e)
     while state[0]:
-        e = _small_star(_large_star(e)).checkpoint()
+        e = _small_star(_large_star(e)).transform(checkpointed)
         before, state = state, _state(e)
         if state == before:
             break
@@ -68,14 +69,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Input: an edge list of string node labels.  Output: node, component, size.
     Labels are numbered once, in their order, and the rounds work on the numbers.
     """
-    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().checkpoint()
+    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().transform(checkpointed)
     labels = (edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
               .repartitionByRange("node").sortWithinPartitions("node")
-              .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+              .withColumn("id", F.monotonically_increasing_id()).transform(checkpointed))
     numbered = join_spread(edges, labels.select(F.col("node").alias("src"), F.col("id").alias("u")), ["src"], ["dst"])
     numbered = join_spread(numbered, labels.select(F.col("node").alias("dst"), F.col("id").alias("v")), ["dst"], ["src"])
     found = label_components(numbered, "u", "v").withColumnRenamed("node", "id")
-    labelled = labels.join(found, "id", "left").select("node", F.coalesce("component", "id").alias("id")).checkpoint()
+    labelled = labels.join(found, "id", "left").select("node", F.coalesce("component", "id").alias("id")).transform(checkpointed)
     sizes = labelled.groupBy("id").agg(F.count(F.lit(1)).alias("size"))
     named = sizes.join(labels.withColumnRenamed("node", "component"), "id")
     return join_spread(labelled, named, ["id"], ["node"]).select("node", "component", "size")

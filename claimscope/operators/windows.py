@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.operators.checkpoints import checkpointed
+
 
 def _num_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -35,7 +37,7 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str,
     parts = max(1, _num_partitions(df))
     ranged = (df.repartitionByRange(parts, *order)
               .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .transform(checkpointed))
     offsets_w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = (ranged.groupBy("_part")
              .agg(F.sum(value).alias("_part_sum"), F.count(F.lit(1)).alias("_part_rows"))
