@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from claimscope.llm.bytescan import SpanHash, lower_ascii, mix, text_blocks, word_spans
 from claimscope.llm.columns import read_corpus_table, with_text_columns
+from claimscope.operators.checkpoints import checkpointed
 from claimscope.operators.graph import label_components
 
 SHINGLE_WORDS = 5
@@ -298,26 +299,26 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sets = with_text_columns(source, "text", [("n_shingles", T.LongType()), ("set", T.LongType())],
-                             lambda: lambda column: _set_columns(column, words), keep=["doc_id"]).checkpoint()
-    nodes = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("node")).checkpoint()
+                             lambda: lambda column: _set_columns(column, words), keep=["doc_id"]).transform(checkpointed)
+    nodes = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("node")).transform(checkpointed)
     met = (source.select("text").mapInArrow(lambda b: _index(b, words, similarity, parts),
                                             "part int, entries binary, sets binary")
-           .repartition(parts, "part").mapInArrow(_meet, "entry long, one long, two long").checkpoint())
+           .repartition(parts, "part").mapInArrow(_meet, "entry long, one long, two long").transform(checkpointed))
     numbered = lambda rows, column: rows.join(nodes.withColumnRenamed("set", column), column).drop(column)
     pairs = met.where("entry = 0").select("one", "two").distinct()
     pairs = numbered(numbered(pairs, "one").withColumnRenamed("node", "a"), "two").select(
-        F.least("a", "node").alias("one"), F.greatest("a", "node").alias("two")).checkpoint()
+        F.least("a", "node").alias("one"), F.greatest("a", "node").alias("two")).transform(checkpointed)
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("doc_id")).distinct()
     content = with_text_columns(source.join(wanted, "doc_id"), "text",
                                 [("shingles", T.BinaryType()), ("cells", T.BinaryType())],
-                                lambda: lambda column: _content_columns(column, words), keep=["doc_id"]).checkpoint()
+                                lambda: lambda column: _content_columns(column, words), keep=["doc_id"]).transform(checkpointed)
 
     def compare(some: DataFrame) -> DataFrame:
         side = lambda name: content.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
         return some.join(side("one"), "one").join(side("two"), "two").select(
             "one", "two", "one_shingles", "two_shingles").mapInArrow(lambda b: _alike(b, similarity), "one long, two long")
 
-    links = compare(pairs).checkpoint()
+    links = compare(pairs).transform(checkpointed)
     components = label_components(links, "one", "two")
     members = numbered(met.where("entry != 0").select("entry", "two"), "two").join(components, "node", "left") \
         .select("entry", "node", F.coalesce("component", "node").alias("component"))
@@ -332,11 +333,11 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     # In a tile across two sides, each row of either side arrives once.
     rest = (tiled.join(content.select(F.col("doc_id").alias("node"), "cells"), "node")
             .groupBy("entry", "low", "high").applyInArrow(lambda t: _close_pairs(t, similarity), "one long, two long")
-            .distinct().join(pairs, ["one", "two"], "left_anti").checkpoint())
+            .distinct().join(pairs, ["one", "two"], "left_anti").transform(checkpointed))
     if not rest.isEmpty():
-        links = links.unionByName(compare(rest)).checkpoint()
+        links = links.unionByName(compare(rest)).transform(checkpointed)
         components = label_components(links, "one", "two")
-    named = nodes.join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component")).checkpoint()
+    named = nodes.join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component")).transform(checkpointed)
     return sets.join(named, "set", "left").select("doc_id", "n_shingles",
                                                   F.coalesce("component", "doc_id").alias("component_id"))
 
