@@ -31,6 +31,8 @@ from claimscope.operators.checkpoints import checkpointed
 
 REPEAT_BYTES = 100
 GRAM_BYTES = 44
+# Parts of the index for each shuffle partition; an index needs about 150 bytes of memory per byte of text.
+INDEX_PARTS = 4
 
 _SPANS = "part int, open boolean, docs binary, starts binary, ends binary, marks binary"
 _Spans = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -315,15 +317,15 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
 
-    def step(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
-        return rows.repartition(parts, "part").mapInArrow(work, schema)
+    def step(rows: DataFrame, work: Callable, schema: str, tasks: int = parts) -> DataFrame:
+        return rows.repartition(tasks, "part").mapInArrow(work, schema)
 
     marked = source.mapInArrow(lambda b: _mark_texts(b, length, gram, parts),
                                "part int, docs binary, starts binary, more binary, marks binary, digests binary")
     compared = step(marked, lambda b: _compare_segments(b, length, parts), _SPANS).transform(checkpointed)
     segments = _meet_documents(source, compared.where("open"), parts).mapInArrow(
-        lambda b: _fetch_segments(b, parts), "part int, docs binary, starts binary, ends binary, texts binary")
-    indexed = step(segments, lambda b: _index_segments(b, length, parts), _SPANS).transform(checkpointed)
+        lambda b: _fetch_segments(b, parts * INDEX_PARTS), "part int, docs binary, starts binary, ends binary, texts binary")
+    indexed = step(segments, lambda b: _index_segments(b, length, parts), _SPANS, parts * INDEX_PARTS).transform(checkpointed)
     spans = compared.where("NOT open").unionByName(indexed)
     return _meet_documents(source, spans, parts).mapInArrow(
         _cut_documents, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
