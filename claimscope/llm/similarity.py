@@ -40,7 +40,7 @@ SIMILARITY = 0.8
 # Groups up to this size are compared pair by pair; larger ones with their first member first.
 SMALL_GROUP = 8
 TILE_ROWS = 2048
-CELLS = 64
+CELLS = 256
 SHORT_ENTRY_COST = 20.0
 HASHES = 8
 
@@ -170,26 +170,26 @@ class ShingleSets:
     def cells(self) -> np.ndarray:
         """Shingles counted by hash into CELLS cells: alike sets have alike counts."""
         sizes = np.diff(self.bounds)
-        place = np.repeat(np.arange(len(sizes)) * CELLS, sizes) + (self.shingles >> np.uint64(58)).astype(np.int64)
-        return np.minimum(np.bincount(place, minlength=len(sizes) * CELLS), 65535).astype(np.uint16).reshape(-1, CELLS)
+        place = np.repeat(np.arange(len(sizes)) * CELLS, sizes) + (self.shingles >> np.uint64(56)).astype(np.int64)
+        return np.minimum(np.bincount(place, minlength=len(sizes) * CELLS), 255).astype(np.uint8).reshape(-1, CELLS)
 
 
 def _set_columns(column: pa.Array, words: int) -> list[pa.Array]:
-    counts, names = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    counts, names, cells = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
     for block in text_blocks(column):
         sets = ShingleSets.of(block.data, block.starts, words)
         counts.append(np.diff(sets.bounds))
         names.append(sets.identities())
-    return [pa.array(np.concatenate(counts)), pa.array(np.concatenate(names))]
+        cells += [row.tobytes() for row in sets.cells()]
+    return [pa.array(np.concatenate(counts)), pa.array(np.concatenate(names)), pa.array(cells, pa.binary())]
 
 
-def _content_columns(column: pa.Array, words: int) -> list[pa.Array]:
-    shingles, cells = [], []
+def _shingle_column(column: pa.Array, words: int) -> list[pa.Array]:
+    shingles = []
     for block in text_blocks(column):
         sets = ShingleSets.of(block.data, block.starts, words)
         shingles += [sets.shingles[a:b].tobytes() for a, b in zip(sets.bounds, sets.bounds[1:])]
-        cells += [row.tobytes() for row in sets.cells()]
-    return [pa.array(shingles, pa.binary()), pa.array(cells, pa.binary())]
+    return [pa.array(shingles, pa.binary())]
 
 
 def _index(batches: Iterable[pa.RecordBatch], words: int, similarity: float, parts: int) -> Iterator[pa.RecordBatch]:
@@ -251,32 +251,46 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[a:a + 100_000]) for c in columns], names=["entry", "one", "two"])
 
 
+def _cell_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+
+
+def _may_be_alike(one: np.ndarray, two: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether cell counts leave room for enough shared shingles: they differ by no more than the sets do."""
+    gap = np.abs(one - two).sum(axis=1, dtype=np.int64)
+    return gap <= sizes * (1 - similarity) / (1 + similarity) + 1e-9
+
+
+def _near(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """The pairs that their cell counts do not rule out."""
+    for batch in batches:
+        one, two = _cell_counts(batch.column("one_cells")), _cell_counts(batch.column("two_cells"))
+        keep = _may_be_alike(one, two, batch.column("sizes").to_numpy(), similarity)
+        yield batch.select(["one", "two"]).filter(pa.array(keep))
+
+
 def _alike(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are alike, by exact comparison."""
-    per_cent = round(similarity * 10_000)
+    share = round(similarity * 10_000)
     for batch in batches:
         keep = []
-        for a, b in zip(batch.column(2), batch.column(3)):
-            one, two = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = np.sort(np.concatenate([one, two]))
+        for a, b in zip(batch.column("one_shingles"), batch.column("two_shingles")):
+            both = np.sort(np.frombuffer(a.as_py() + b.as_py(), np.uint64))
             shared = int((both[1:] == both[:-1]).sum())
-            keep.append(10_000 * shared >= per_cent * (len(both) - shared))
-        yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["one", "two"]).filter(pa.array(keep, pa.bool_()))
+            keep.append(10_000 * shared >= share * (len(both) - shared))
+        yield batch.select(["one", "two"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _close_pairs(table: pa.Table, similarity: float) -> pa.Table:
+def _near_across(table: pa.Table, similarity: float) -> pa.Table:
     """Pairs of a tile's rows in different components that their cell counts do not rule out."""
     table = table.sort_by("node")
-    node, component, side = (table[c].to_numpy() for c in ("node", "component", "side"))
-    cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint16).reshape(-1, CELLS).astype(np.int32)
-    sizes = cells.sum(axis=1)
+    node, component, side, size = (table[c].to_numpy() for c in ("node", "component", "side", "size"))
+    cells = _cell_counts(table["cells"])
     one, two = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    mixed = table["across"][0].as_py()
-    for row in range(len(node)):
-        gap = np.abs(cells[row + 1:] - cells[row]).sum(axis=1)
-        near = gap <= (sizes[row + 1:] + sizes[row]) * (1 - similarity) / (1 + similarity) + 1e-9
-        near &= (component[row + 1:] != component[row]) & (not mixed or side[row + 1:] != side[row])
-        found = np.flatnonzero(near) + row + 1
+    for row in range(len(node) - 1):
+        rest = np.flatnonzero((component[row + 1:] != component[row])
+                              & (not table["across"][0].as_py() or side[row + 1:] != side[row])) + row + 1
+        found = rest[_may_be_alike(cells[rest], cells[row], size[rest] + size[row], similarity)]
         one.append(np.full(len(found), node[row]))
         two.append(node[found])
     return pa.table({"one": np.concatenate(one), "two": np.concatenate(two)})
@@ -298,29 +312,32 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     spark = docs.sparkSession
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets = with_text_columns(source, "text", [("n_shingles", T.LongType()), ("set", T.LongType())],
+    sets = with_text_columns(source, "text", [("n_shingles", T.LongType()), ("set", T.LongType()),
+                                               ("cells", T.BinaryType())],
                              lambda: lambda column: _set_columns(column, words), keep=["doc_id"]).transform(checkpointed)
-    nodes = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("node")).transform(checkpointed)
+    nodes = sets.where("n_shingles > 0").groupBy("set").agg(
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("cells").alias("cells")).transform(checkpointed)
     met = (source.select("text").mapInArrow(lambda b: _index(b, words, similarity, parts),
                                             "part int, entries binary, sets binary")
            .repartition(parts, "part").mapInArrow(_meet, "entry long, one long, two long").transform(checkpointed))
-    numbered = lambda rows, column: rows.join(nodes.withColumnRenamed("set", column), column).drop(column)
-    pairs = met.where("entry = 0").select("one", "two").distinct()
-    pairs = numbered(numbered(pairs, "one").withColumnRenamed("node", "a"), "two").select(
-        F.least("a", "node").alias("one"), F.greatest("a", "node").alias("two")).transform(checkpointed)
-    wanted = pairs.select(F.explode(F.array("one", "two")).alias("doc_id")).distinct()
-    content = with_text_columns(source.join(wanted, "doc_id"), "text",
-                                [("shingles", T.BinaryType()), ("cells", T.BinaryType())],
-                                lambda: lambda column: _content_columns(column, words), keep=["doc_id"]).transform(checkpointed)
+    known = lambda name: nodes.select(F.col("set").alias(name), F.col("node").alias(f"{name}_node"),
+                                      F.col("size").alias(f"{name}_size"), F.col("cells").alias(f"{name}_cells"))
+    pairs = (met.where("entry = 0").select("one", "two").distinct().join(known("one"), "one").join(known("two"), "two")
+             .select(F.least("one_node", "two_node").alias("one"), F.greatest("one_node", "two_node").alias("two"),
+                     (F.col("one_size") + F.col("two_size")).alias("sizes"), "one_cells", "two_cells")
+             .mapInArrow(lambda b: _near(b, similarity), "one long, two long").transform(checkpointed))
 
     def compare(some: DataFrame) -> DataFrame:
+        wanted = some.select(F.explode(F.array("one", "two")).alias("doc_id")).distinct()
+        content = with_text_columns(source.join(wanted, "doc_id"), "text", [("shingles", T.BinaryType())],
+                                    lambda: lambda column: _shingle_column(column, words), keep=["doc_id"]).transform(checkpointed)
         side = lambda name: content.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
         return some.join(side("one"), "one").join(side("two"), "two").select(
             "one", "two", "one_shingles", "two_shingles").mapInArrow(lambda b: _alike(b, similarity), "one long, two long")
 
     links = compare(pairs).transform(checkpointed)
     components = label_components(links, "one", "two")
-    members = numbered(met.where("entry != 0").select("entry", "two"), "two").join(components, "node", "left") \
+    members = met.where("entry != 0").join(known("two"), "two").select("entry", F.col("two_node").alias("node")).join(components, "node", "left") \
         .select("entry", "node", F.coalesce("component", "node").alias("component"))
     open_groups = members.groupBy("entry").agg(
         F.count(F.lit(1)).alias("rows"), F.min("component").alias("low"), F.max("component").alias("high")) \
@@ -331,8 +348,8 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         "entry", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side",
         (F.col("side") != F.col("other")).alias("across"), "node", "component")
     # In a tile across two sides, each row of either side arrives once.
-    rest = (tiled.join(content.select(F.col("doc_id").alias("node"), "cells"), "node")
-            .groupBy("entry", "low", "high").applyInArrow(lambda t: _close_pairs(t, similarity), "one long, two long")
+    rest = (tiled.join(nodes.select("node", "size", "cells"), "node")
+            .groupBy("entry", "low", "high").applyInArrow(lambda t: _near_across(t, similarity), "one long, two long")
             .distinct().join(pairs, ["one", "two"], "left_anti").transform(checkpointed))
     if not rest.isEmpty():
         links = links.unionByName(compare(rest)).transform(checkpointed)
