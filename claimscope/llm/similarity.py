@@ -286,11 +286,15 @@ def _near_across(table: pa.Table, similarity: float) -> pa.Table:
     table = table.sort_by("node")
     node, component, side, size = (table[c].to_numpy() for c in ("node", "component", "side", "size"))
     cells = _cell_counts(table["cells"])
+    entry = table["entry"][0].as_py()
+    # A pair that meets at several entries is compared at the least of them only.
+    earlier = [{e for e in own if e < entry} for own in table["entries"].to_pylist()]
     one, two = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for row in range(len(node) - 1):
         rest = np.flatnonzero((component[row + 1:] != component[row])
                               & (not table["across"][0].as_py() or side[row + 1:] != side[row])) + row + 1
         found = rest[_may_be_alike(cells[rest], cells[row], size[rest] + size[row], similarity)]
+        found = found[[earlier[row].isdisjoint(earlier[i]) for i in found.tolist()]] if len(found) else found
         one.append(np.full(len(found), node[row]))
         two.append(node[found])
     return pa.table({"one": np.concatenate(one), "two": np.concatenate(two)})
@@ -343,12 +347,14 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         F.count(F.lit(1)).alias("rows"), F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low != high").select("entry", F.ceil(F.col("rows") / TILE_ROWS).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    tiled = members.join(open_groups, "entry").withColumn("side", tile).withColumn(
+    still_open = members.join(open_groups, "entry").transform(checkpointed)
+    entries = still_open.groupBy("node").agg(F.collect_list("entry").alias("entries"))
+    tiled = still_open.withColumn("side", tile).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "entry", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side",
         (F.col("side") != F.col("other")).alias("across"), "node", "component")
     # In a tile across two sides, each row of either side arrives once.
-    rest = (tiled.join(nodes.select("node", "size", "cells"), "node")
+    rest = (tiled.join(nodes.select("node", "size", "cells").join(entries, "node"), "node")
             .groupBy("entry", "low", "high").applyInArrow(lambda t: _near_across(t, similarity), "one long, two long")
             .distinct().join(pairs, ["one", "two"], "left_anti").transform(checkpointed))
     if not rest.isEmpty():
