@@ -19,6 +19,7 @@ from claimscope.constants import (
     REASON_FANOUT, REASON_HIGH_VOLUME, REASON_ORIGIN_ERROR, REASON_REPEATED, REPEATED_MIN,
 )
 from claimscope.functions import is_unknown_key
+from claimscope.operators.skew import join_spread
 from claimscope.operators.windows import first_per_key
 from claimscope.sources.feeds import feed_rank, with_claims
 
@@ -87,7 +88,7 @@ def flag_courier_fanout(claims: DataFrame,
                         max_customers: int = FANOUT_MAX_CUSTOMERS) -> DataFrame:
     """All lines of couriers with more than max_customers distinct customers."""
     lines = rule_input(claims)
-    flagged = lines.join(fanout_couriers(lines, max_customers), "courier", "left_semi")
+    flagged = join_spread(lines, fanout_couriers(lines, max_customers), ["courier"], ["line_id"], "left_semi")
     return _hits(flagged, REASON_FANOUT)
 
 
@@ -108,11 +109,11 @@ def rule_hits(claims: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame:
     lines = rule_input(claims)
     pairs = repeated_pairs(lines, rules.repeated_min).withColumn("_repeat", F.lit(True))
     fanout = fanout_couriers(lines, rules.fanout_max_customers).withColumn("_fanout", F.lit(True))
-    high = lines.where(F.col("quantity") >= rules.repeated_min).join(
-        pairs, ["customer", "quantity"], "left")
+    high = join_spread(lines.where(F.col("quantity") >= rules.repeated_min), pairs, ["customer", "quantity"],
+                       ["line_id"], "left")
     low = lines.where(~(F.col("quantity") >= rules.repeated_min)).withColumn(
         "_repeat", F.lit(None).cast("boolean"))
-    flagged = high.unionByName(low).join(fanout, "courier", "left")
+    flagged = join_spread(high.unionByName(low), fanout, ["courier"], ["line_id"], "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("quantity") >= rules.high_volume_min, F.lit(REASON_HIGH_VOLUME)),
         F.when(F.col("_repeat"), F.lit(REASON_REPEATED)),

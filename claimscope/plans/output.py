@@ -9,9 +9,11 @@ readers take the newest complete run.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
@@ -53,23 +55,16 @@ def _fs(spark: SparkSession, path: str):
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and modification times of input files.
 
-    Any new, removed or rewritten input file changes the digest.
+    Any new, removed or rewritten input file changes the digest.  Spark lists the
+    files and sums up their states; their contents are not read.
     """
-    import hashlib
-    h = hashlib.sha256()
-    for path in sorted(paths):
-        p, fs = _fs(spark, path)
-        if not fs.exists(p):
-            h.update(f"{path}:missing".encode())
-            continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()[:20]
+    present = [path for path in sorted(paths) if (found := _fs(spark, path))[1].exists(found[0])]
+    state: tuple = (0, 0)
+    if present:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
+                 .select("path", "length", "modificationTime"))
+        state = tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+    return hashlib.sha256(repr((sorted(paths), present, state)).encode()).hexdigest()[:20]
 
 
 def latest_complete(spark: SparkSession, folder: str) -> str | None:

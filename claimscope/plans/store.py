@@ -2,22 +2,30 @@
 
 Conforming the raw feeds parses every text field of every line; analytics
 should not repeat that work.  `claims_table` writes the conformed claims once
-per version of the raw inputs, partitioned by kind, and every claim job reads
+per version of the raw inputs and the cleaning rules, partitioned by kind, and every claim job reads
 that table: Parquet column pruning, `kind` partition pruning and pushed
 filters (date ranges skip row groups, as lines are stored in claim-time
 order within each task's file) then apply.  A change to any raw input file gives a new version.
 """
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from claimscope import constants
 from claimscope.constants import CLAIM_COLUMNS, DEFAULT_SHORTAGE_COMPANY
+from claimscope.functions import dates, numbers, text
+from claimscope.operators import geography
 from claimscope.plans.output import fingerprint, latest_complete, output_root, run_id
+from claimscope.sources import feeds
 from claimscope.sources.feeds import load_damage_claims, load_shortage_claims, spread, unify_claims
 from claimscope.sources.tables import read_table, table_path
 
 FEEDS = ("damage_claims", "shortage_claims")
+RULES = (constants, dates, numbers, text, feeds, geography)
 
 # Stored layouts, given to the reader so no job is spent inferring them.
 CLAIMS_SCHEMA = T.StructType([
@@ -31,6 +39,11 @@ ROUTES_SCHEMA = T.StructType([
     T.StructField("longitude", T.DoubleType())])
 
 
+def rules_version() -> str:
+    """A digest of the code that cleans and conforms lines: a changed rule gives new stored tables."""
+    return hashlib.sha256("".join(inspect.getsource(m) for m in RULES).encode()).hexdigest()[:12]
+
+
 def build_claims(spark: SparkSession, data_dir: str,
                  shortage_company: str = DEFAULT_SHORTAGE_COMPANY) -> DataFrame:
     """Conformed claims straight from the raw feeds (lazy, not stored)."""
@@ -43,8 +56,8 @@ def build_claims(spark: SparkSession, data_dir: str,
 def claims_table(spark: SparkSession, data_dir: str,
                  shortage_company: str = DEFAULT_SHORTAGE_COMPANY) -> DataFrame:
     """The claims of a data folder, written once per version of its raw feeds."""
-    version = fingerprint(spark, [table_path(data_dir, f) for f in FEEDS]) + "-" + \
-        shortage_company.encode().hex()[:16]
+    version = "-".join([fingerprint(spark, [table_path(data_dir, f) for f in FEEDS]), rules_version(),
+                        hashlib.sha256(shortage_company.encode()).hexdigest()[:20]])
     folder = f"{output_root(spark)}/claims/{version}"
     path = latest_complete(spark, folder)
     if path is None:
@@ -59,12 +72,11 @@ def claims_table(spark: SparkSession, data_dir: str,
 
 def routes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route dimension of a data folder, written once per version of its notes."""
-    from claimscope.operators.geography import build_route_dimension
-    version = fingerprint(spark, [table_path(data_dir, "delivery_notes")])
+    version = fingerprint(spark, [table_path(data_dir, "delivery_notes")]) + "-" + rules_version()
     folder = f"{output_root(spark)}/routes/{version}"
     path = latest_complete(spark, folder)
     if path is None:
         path = f"{folder}/{run_id()}"
         notes = spread(read_table(spark, data_dir, "delivery_notes"))
-        build_route_dimension(notes).write.parquet(path)
+        geography.build_route_dimension(notes).write.parquet(path)
     return spark.read.schema(ROUTES_SCHEMA).parquet(path)

@@ -212,20 +212,13 @@ def load_claims(spark: SparkSession, data_dir: str,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
+    """Deal a scan round-robin over `claimscope.scan.partitions` tasks, if the session has that setting.
 
-    A small or unsplittable input (one Parquet row group) is read by a
-    single task; the cleaning expressions are CPU-bound, so such an input is
-    dealt round-robin over the cores first.  Large inputs, which already
-    have many splits, are left untouched.
+    Cleaning is CPU-bound, and an input of few row groups is read by few tasks.
+    Without the setting a scan keeps the splits that Spark gives it.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as it is.
-        return df
-    return df.repartition(cores) if parts < cores else df
+    parts = df.sparkSession.conf.get("claimscope.scan.partitions", None)
+    return df.repartition(int(parts)) if parts else df
 
 
 def raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
