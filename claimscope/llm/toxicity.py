@@ -21,7 +21,7 @@ from claimscope.llm.bytescan import SpanHash, lower_ascii, text_blocks, word_spa
 from claimscope.llm.columns import read_corpus_table, with_text_columns
 
 # Labelled texts of either class that a model is fitted on.
-SAMPLE_TEXTS = 3000
+SAMPLE_TEXTS = 2000
 BEGINNINGS = (4, 5, 6)
 MOST_VOTERS = 400
 # A voter must fire in at least this many toxic texts, and in this share of them.
