@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimscope.llm.bpe import with_tokens
 from claimscope.llm.columns import read_corpus_table
+from claimscope.operators.checkpoints import checkpointed
 
 # Suffix sums run within spans of this many lengths, and over the spans' totals.
 SPAN_LENGTHS = 1024
@@ -34,7 +35,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     fit: the length is that quantile).  An empty corpus gives no rows.
     """
     span = F.floor(F.col("n_tokens") / SPAN_LENGTHS)
-    rows = histogram.select("n_tokens", "n_documents", (F.col("n_tokens") * F.col("n_documents")).alias("tokens"),
+    # Both sums below read the histogram; the texts behind it should be encoded once.
+    rows = histogram.transform(checkpointed).select("n_tokens", "n_documents", (F.col("n_tokens") * F.col("n_documents")).alias("tokens"),
                             span.alias("span"))
     before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.orderBy("span").rowsBetween(1, Window.unboundedFollowing)
