@@ -286,9 +286,8 @@ def _near_across(table: pa.Table, similarity: float) -> pa.Table:
     table = table.sort_by("node")
     node, component, side, size = (table[c].to_numpy() for c in ("node", "component", "side", "size"))
     cells = _cell_counts(table["cells"])
-    entry = table["entry"][0].as_py()
     # A pair that meets at several entries is compared at the least of them only.
-    earlier = [{e for e in own if e < entry} for own in table["entries"].to_pylist()]
+    earlier = [set(own) for own in table["earlier"].to_pylist()]
     one, two = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for row in range(len(node) - 1):
         rest = np.flatnonzero((component[row + 1:] != component[row])
@@ -355,6 +354,7 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         (F.col("side") != F.col("other")).alias("across"), "node", "component")
     # In a tile across two sides, each row of either side arrives once.
     rest = (tiled.join(nodes.select("node", "size", "cells").join(entries, "node"), "node")
+            .withColumn("earlier", F.filter("entries", lambda e: e < F.col("entry"))).drop("entries")
             .groupBy("entry", "low", "high").applyInArrow(lambda t: _near_across(t, similarity), "one long, two long")
             .distinct().join(pairs, ["one", "two"], "left_anti").transform(checkpointed))
     if not rest.isEmpty():
