@@ -87,6 +87,6 @@ OVERVIEW_LAYOUT = (
     "quantity", "route", "category", "period", "description",
 )
 KIND_LAYOUT = (
-    "courier", "branch", "quantity", "description", "customer", "order_id",
-    "company", "channel", "route", "category", "period",
+    "courier", "branch", "quantity", "descricao_ocorrencia", "customer", "order_id",
+    "company", "channel", "route", "category", "period", "description",
 )

@@ -61,6 +61,23 @@ def first_valid(*cols: Column) -> Column:
     return expr
 
 
+def real_value(c: Column | str) -> Column:
+    """The raw value as written, or null for a missing-cell token."""
+    c = _col(c)
+    return F.when(~is_na(c), c)
+
+
+def order_number(cleaned: Column | str) -> Column:
+    """The form in which order numbers of different exports agree.
+
+    Takes cleaned text; one trailing '.0' and leading zeros go.  Null when the
+    order is unknown or nothing is left.
+    """
+    c = _col(cleaned)
+    digits = F.ltrim(drop_dot_zero(c), F.lit("0"))
+    return F.when((c != UNKNOWN) & (digits != ""), digits)
+
+
 def is_unknown_key(c: Column | str, strict: bool = True) -> Column:
     """True when a key means 'nobody' once upper-cased (strict adds 'N/A')."""
     keys = UNKNOWN_KEYS_STRICT if strict else UNKNOWN_KEYS_LOOSE

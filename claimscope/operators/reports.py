@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscope.constants import KIND_LAYOUT, OVERVIEW_LAYOUT
-from claimscope.sources.feeds import feed_order, with_claims
+from claimscope.sources import sqltext as q
+from claimscope.sources.feeds import LOAD_DAMAGE_CLAIMS_SQL, feed_order, with_claims
 
 # Columns left out of every detail layout.
 HIDDEN_COLUMNS = ("kind", "occurred_at", "line_id", "transportadora", "nome_transportadora",
@@ -26,6 +27,13 @@ def kind_drill_down(df: DataFrame) -> DataFrame:
     return drill_down(df, KIND_LAYOUT)
 
 
+# DuckDB statement of the detail table of all damage lines.
+DAMAGE_DETAIL_SQL = f"""
+WITH claims AS ({LOAD_DAMAGE_CLAIMS_SQL.replace("description FROM", "description, descricao_ocorrencia FROM")})
+SELECT courier, branch, quantity, CASE WHEN NOT {q.is_na('descricao_ocorrencia')} THEN descricao_ocorrencia END
+       AS descricao_ocorrencia, customer, order_id, company, channel, route, category, period, description FROM claims"""
+
+
 def report_line(cols: Sequence[str], width: int = 18, sep: str = " | ") -> Column:
     """Cells cut to `width` characters, joined, without characters above U+00FF."""
     joined = F.concat_ws(sep, *[F.substring(F.col(c).cast("string"), 1, width) for c in cols])

@@ -67,9 +67,17 @@ def _kind_dossier(claims: DataFrame, spec: FilterSpec | None, kind: str,
     return Dossier(kind_kpis(sel).where(F.col("kind") == kind), parts)
 
 
-def damage_dossier(claims: DataFrame, spec: FilterSpec | None = None) -> Dossier:
-    """Damage KPIs, leaderboard, branch volumes, categories, detail and report."""
-    return _kind_dossier(claims, spec, DAMAGE, with_report=True)
+def damage_dossier(claims: DataFrame, spec: FilterSpec | None = None,
+                   detail: DataFrame | None = None) -> Dossier:
+    """Damage KPIs, leaderboard, branch volumes, categories, detail and report.
+
+    `detail` replaces the detail table, which otherwise lacks the damage reasons
+    that the claims table does not keep.
+    """
+    dossier = _kind_dossier(claims, spec, DAMAGE, with_report=True)
+    if detail is not None:
+        dossier.parts["detail"] = detail
+    return dossier
 
 
 def shortage_dossier(claims: DataFrame, spec: FilterSpec | None = None) -> Dossier:

@@ -19,11 +19,11 @@ from claimscope.functions import (
     parse_quantity, route_key,
 )
 from claimscope.operators import (
-    access, approx, audit, filters, followups, geography, graph, orders, pareto, quality, rankings,
-    recurrence, reports, scorecards, summary, trends,
+    access, approx, audit, cases, filters, followups, geography, graph, orders, pareto, quality, rankings,
+    recurrence, reports, scorecards, service, spellings, summary, trends,
 )
 from claimscope.plans import dossiers
-from claimscope.plans.output import job_dir
+from claimscope.plans.output import job_dir, latest_complete, output_root, run_id, write_table
 from claimscope.plans.store import claims_table, routes_table
 from claimscope.sources.feeds import (
     DAMAGE_FEED, SHORTAGE_FEED, load_damage_claims as _load_damage, with_claims,
@@ -55,9 +55,8 @@ def _raw_field(spark: SparkSession, data_dir: str, damage_col: str, shortage_col
 
 def clean_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned courier text of every raw line: kind, line_id, raw, cleaned."""
-    aliases = map_aliases(spark, data_dir)
-    return aliases.select("kind", "line_id", F.col("courier_raw").alias("raw"),
-                          clean_text("courier_raw").alias("cleaned"))
+    return raw_feeds(spark, data_dir).select("kind", "line_id", F.col("raw_courier").alias("raw"),
+                                             clean_text("raw_courier").alias("cleaned"))
 
 
 def parse_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,8 +441,14 @@ def report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.claims_report_extract(_claims(spark, data_dir))
 
 
-def export_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Write the six report datasets and list the rows written."""
+def export_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                   out_dir: str | None = None) -> DataFrame:
+    """Write the six report datasets under `out_dir` and list the rows written.
+
+    Each run writes a new folder and, last, its list of datasets.  From then on
+    `current_reports` names that run, so a re-run replaces earlier output in one
+    step and readers never see half of it.
+    """
     claims = _claims(spark, data_dir)
     fu = read_table(spark, data_dir, "followups")
     tables = {
@@ -454,7 +459,76 @@ def export_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
         "customer_recurrence": recurrence.recurrence_summary(claims, "customer", 15),
         "followups": followups.followup_preview(fu),
     }
-    return reports.export_reports(spark, tables, f"{job_dir(spark, 'export_reports')}/{fmt}", fmt)
+    run = f"{(out_dir or _reports_dir(spark)).rstrip('/')}/{run_id()}"
+    return write_table(reports.export_reports(spark, tables, run, fmt), f"{run}/written")
+
+
+def _reports_dir(spark: SparkSession) -> str:
+    return f"{output_root(spark)}/export_reports"
+
+
+def current_reports(spark: SparkSession, out_dir: str | None = None) -> str | None:
+    """The folder with the newest complete set of report datasets, or None before the first."""
+    return latest_complete(spark, out_dir or _reports_dir(spark), "written/_SUCCESS")
+
+
+def damage_detail(spark: SparkSession, data_dir: str, spec: filters.FilterSpec | None = None) -> DataFrame:
+    """Every selected damage line with its damage reason among the leading columns."""
+    lines = _load_damage(normalize_headers(read_table(spark, data_dir, "damage_claims")), ("descricao_ocorrencia",))
+    return reports.kind_drill_down(filters.apply_filters(lines, spec))
+
+
+# ------------------------------------------------------- orders and service ---
+
+def order_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claimed order's claim lines and follow-ups in time order."""
+    return cases.order_claim_history(_claims(spark, data_dir), read_table(spark, data_dir, "followups"))
+
+
+def followup_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from claim to follow-up per courier and follow-up status."""
+    return cases.followup_resolution_time(_claims(spark, data_dir), read_table(spark, data_dir, "followups"))
+
+
+def reimbursement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose order has no claim, is paid more than once or carries fraud alerts."""
+    claims = _claims(spark, data_dir)
+    return cases.reimbursement_audit(claims, audit.fraud_alerts(claims), read_table(spark, data_dir, "followups"))
+
+
+def recover_unknown_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims table with unknown names filled from records of the same order, written and read back."""
+    filled = cases.recover_unknown_claims(_claims(spark, data_dir), read_table(spark, data_dir, "delivery_notes"),
+                                          read_table(spark, data_dir, "followups"))
+    return write_table(filled, f"{job_dir(spark, 'recover_unknown_claims')}/claims")
+
+
+def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written forms of names and their main form; also writes the claims with main forms in place."""
+    out = job_dir(spark, "unify_spellings")
+    claims = _claims(spark, data_dir)
+    forms = write_table(spellings.unify_spellings(claims), f"{out}/spellings")
+    write_table(spellings.with_main_spellings(claims, forms), f"{out}/claims")
+    return forms
+
+
+def claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from claim to export per branch and month."""
+    damage, shortage = (read_table(spark, data_dir, name).select(
+        F.col("filial").alias("raw_branch"), F.col("data_ocorrencia").alias("raw_date"), "exported_at")
+        for name in ("damage_claims", "shortage_claims"))
+    return service.claim_aging(damage.unionByName(shortage))
+
+
+def route_claim_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per hundred delivery notes on each route."""
+    return service.route_claim_rate(_claims(spark, data_dir), read_table(spark, data_dir, "delivery_notes"))
+
+
+def branch_action_plan(spark: SparkSession, data_dir: str, k: int = 5,
+                       spec: filters.FilterSpec | None = None) -> DataFrame:
+    """The k worst branches of the selected claims, each with what to tackle first."""
+    return service.branch_action_plan(filters.apply_filters(_claims(spark, data_dir), spec), k)
 
 
 def access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,7 +567,7 @@ def overview_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame
 def damage_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Damage tab."""
     claims = _claims(spark, data_dir)
-    return _run(spark, "damage_dossier", dossiers.damage_dossier(claims, spec))
+    return _run(spark, "damage_dossier", dossiers.damage_dossier(claims, spec, damage_detail(spark, data_dir, spec)))
 
 
 def shortage_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:

@@ -67,14 +67,14 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256(repr((sorted(paths), present, state)).encode()).hexdigest()[:20]
 
 
-def latest_complete(spark: SparkSession, folder: str) -> str | None:
-    """The newest run folder under `folder` whose write committed (_SUCCESS)."""
+def latest_complete(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest run folder under `folder` that holds `marker`, which a finished write leaves."""
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return None
     runs = sorted((s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
     jvm = spark.sparkContext._jvm
     for run in runs:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(run + "/_SUCCESS")):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{run}/{marker}")):
             return run
     return None

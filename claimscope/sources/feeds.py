@@ -16,7 +16,7 @@ from claimscope.constants import (
     CLAIM_COLUMNS, DAMAGE, DEFAULT_SHORTAGE_COMPANY, NO_CHANNEL, SHORTAGE, UNKNOWN,
 )
 from claimscope.functions import (
-    clean_text, first_valid, is_na, month_label, parse_quantity, route_key, strip_ws,
+    clean_text, first_valid, is_na, month_label, parse_quantity, real_value, route_key, strip_ws,
 )
 from claimscope.functions.dates import claim_date_fields, claim_date_from_fields
 from claimscope.sources.tables import read_table
@@ -64,19 +64,26 @@ def _present(raw: DataFrame, name: str | None) -> Column:
 def map_aliases(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Resolve the raw spellings of customer and courier to one raw value each.
 
-    Returns kind, line_id, customer_raw, courier_raw; values stay untrimmed.
+    Returns kind, line_id, customer_raw, courier_raw; values stay untrimmed, and
+    are null where no spelling holds a real value.
     """
+    def resolved(names: tuple[str, ...]) -> Column:
+        return real_value(first_valid(*[_present(raw, c) for c in names]))
+
     return raw.select(
         F.lit(spec.kind).alias("kind"),
         _present(raw, "line_id").cast("bigint").alias("line_id"),
-        first_valid(*[_present(raw, c) for c in spec.customer]).alias("customer_raw"),
-        first_valid(*[_present(raw, c) for c in spec.courier]).alias("courier_raw"),
+        resolved(spec.customer).alias("customer_raw"),
+        resolved(spec.courier).alias("courier_raw"),
     )
 
 
-def conform_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+def conform_feed(raw: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = ()) -> DataFrame:
     """Map one raw feed onto the canonical claim columns.
 
+    `extra` names raw text columns to keep after them, as written (null for
+    missing-cell tokens).
+
     Three narrow projections, which Spark runs in one pipelined stage: the
     first strips every text field once, the second cleans and parses the
     stripped values, the third derives the period.  Keeping them apart stops
@@ -91,6 +98,7 @@ def conform_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         _present(raw, "line_id").cast("bigint").alias("line_id"),
         _present(raw, "description").alias("description"),
         *[F.col(c) for c in text_cols],
+        *[real_value(_present(raw, c)).alias(f"_x_{c}") for c in extra],
         *[strip_ws(c).alias(f"_t_{c}") for c in text_cols])
 
     def pair(name: str | None) -> tuple[Column, Column | None]:
@@ -126,18 +134,18 @@ def conform_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         text(spec.company, "company").alias("company"),
         text(spec.channel, "channel").alias("channel"),
         (claim_date_fields(date_t) if date_t is not None else F.lit(None)).alias("_date"),
-        "description")
+        "description", *[F.col(f"_x_{c}").alias(c) for c in extra])
     dated = parsed.withColumn(
         "occurred_at",
         claim_date_from_fields(F.col("_date")) if date_t is not None
         else F.lit(None).cast("timestamp_ntz"))
     return dated.select(*[month_label("occurred_at").alias("period") if c == "period" else F.col(c)
-                          for c in CLAIM_COLUMNS])
+                          for c in (*CLAIM_COLUMNS, *extra)])
 
 
-def load_damage_claims(raw: DataFrame) -> DataFrame:
+def load_damage_claims(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Conform raw damage-claim lines (kind 'Dano', channel 'N/A')."""
-    return conform_feed(raw, DAMAGE_FEED)
+    return conform_feed(raw, DAMAGE_FEED, extra)
 
 
 def load_shortage_claims(raw: DataFrame,
@@ -291,10 +299,15 @@ LOAD_SHORTAGE_CLAIMS_SQL = _feed_sql(SHORTAGE)
 
 def _aliases_sql() -> str:
     from claimscope.sources import sqltext as q
-    return (f"SELECT 'Dano' AS kind, line_id, {q.first_valid('cliente', 'name1')} AS customer_raw, "
-            f"{q.first_valid('motorista', 'motorista_ultima_viagem')} AS courier_raw FROM damage_claims "
-            f"UNION ALL SELECT 'Falta', line_id, {q.first_valid('name1', 'cliente')}, "
-            f"motorista_ultima_viagem FROM shortage_claims")
+
+    def real(*names: str) -> str:
+        value = q.first_valid(*names)
+        return f"CASE WHEN NOT {q.is_na(value)} THEN {value} END"
+
+    return (f"SELECT 'Dano' AS kind, line_id, {real('cliente', 'name1')} AS customer_raw, "
+            f"{real('motorista', 'motorista_ultima_viagem')} AS courier_raw FROM damage_claims "
+            f"UNION ALL SELECT 'Falta', line_id, {real('name1', 'cliente')}, "
+            f"{real('motorista_ultima_viagem')} FROM shortage_claims")
 
 
 # DuckDB statement of the alias resolution of both feeds.

@@ -41,6 +41,11 @@ def route(x: str) -> str:
     return f"regexp_replace({clean(x)}, '\\.0$', '')"
 
 
+def order_number(cleaned: str) -> str:
+    return (f"(CASE WHEN {cleaned} <> {UNK} THEN "
+            f"nullif(ltrim(regexp_replace({cleaned}, '\\.0$', ''), '0'), '') END)")
+
+
 def quantity(x: str) -> str:
     s = strip(x)
     return (f"(CASE WHEN {is_na(x)} THEN 0.0 "
