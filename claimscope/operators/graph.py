@@ -42,24 +42,24 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _normalize(moved.unionByName(low.select(F.col("v").alias("u"), F.col("m").alias("v"))))
 
 
-def _state(e: DataFrame) -> tuple:
-    """Number of edges and a checksum that does not depend on their order."""
-    return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _settled(e: DataFrame) -> bool:
+    """True when every component is a star around its lowest node.
+
+    Then each node has either no lower neighbour, or exactly one and no higher one.
+    """
+    ends = _both_ways(e).groupBy("u").agg(F.count_if(F.col("v") < F.col("u")).alias("lower"),
+                                          F.count_if(F.col("v") > F.col("u")).alias("higher"))
+    return ends.agg(F.count_if((F.col("lower") > 1) | ((F.col("lower") == 1) & (F.col("higher") > 0)))).first()[0] == 0
 
 
 def label_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """`node` and `component`, the lowest node of its component, for all nodes with a neighbour.
 
-    Nodes are whole numbers.  Rounds go on until the edge list stays the same.
+    Nodes are whole numbers.  Rounds go on until every component is a star.
     """
     e = _normalize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).transform(checkpointed)
-    state = _state(e)
-    while state[0]:
+    while not _settled(e):
         e = _small_star(_large_star(e)).transform(checkpointed)
-        before, state = state, _state(e)
-        if state == before:
-            break
-    # At the fixed point every node is joined to its component's lowest node.
     return _both_ways(e).groupBy(F.col("u").alias("node")).agg(F.least(F.col("node"), F.min("v")).alias("component"))
 
 
