@@ -33,6 +33,7 @@ from claimscope.llm.bytescan import SpanHash, lower_ascii, mix, text_blocks, wor
 from claimscope.llm.columns import read_corpus_table, with_text_columns
 from claimscope.operators.checkpoints import checkpointed
 from claimscope.operators.graph import label_components
+from claimscope.operators.skew import join_spread
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -357,10 +358,15 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
             .withColumn("earlier", F.filter("entries", lambda e: e < F.col("entry"))).drop("entries")
             .groupBy("entry", "low", "high").applyInArrow(lambda t: _near_across(t, similarity), "one long, two long")
             .distinct().join(pairs, ["one", "two"], "left_anti").transform(checkpointed))
+    named = nodes.join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component"))
     if not rest.isEmpty():
-        links = links.unionByName(compare(rest)).transform(checkpointed)
-        components = label_components(links, "one", "two")
-    named = nodes.join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component")).transform(checkpointed)
+        # Later links only join components, each of which goes by its lowest node.
+        end = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
+        joined = compare(rest).join(end("one"), "one", "left").join(end("two"), "two", "left").select(
+            *[F.coalesce(f"{name}_component", name).alias(name) for name in ("one", "two")])
+        merged = label_components(joined, "one", "two").select(F.col("node").alias("component"), F.col("component").alias("lowest"))
+        named = join_spread(named, merged, ["component"], ["set"], "left").select("set", F.coalesce("lowest", "component").alias("component"))
+    named = named.transform(checkpointed)
     return sets.join(named, "set", "left").select("doc_id", "n_shingles",
                                                   F.coalesce("component", "doc_id").alias("component_id"))
 
