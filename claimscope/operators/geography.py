@@ -57,7 +57,7 @@ def route_totals(claims: DataFrame) -> DataFrame:
             .withColumn("total", F.col("damaged") + F.col("missing")))
 
 
-def _locate(df: DataFrame, routes: DataFrame | None, no_data_label: bool = False) -> DataFrame:
+def locate(df: DataFrame, routes: DataFrame | None, no_data_label: bool = False) -> DataFrame:
     """Left join city and district onto per-route or per-line rows.
 
     An unmatched route gets the unmatched-city label and unknown district.
@@ -81,21 +81,21 @@ def _locate(df: DataFrame, routes: DataFrame | None, no_data_label: bool = False
 def route_offenders(claims: DataFrame, routes: DataFrame | None) -> DataFrame:
     """Routes with a positive total, located, largest total first."""
     totals = route_totals(claims).where(F.col("total") > 0)
-    return (_locate(totals, routes, no_data_label=True)
+    return (locate(totals, routes, no_data_label=True)
             .select("route", "city", "district", "damaged", "missing", "total")
             .orderBy(F.desc("total"), F.asc("route")))
 
 
 def geo_enrich(claims: DataFrame, routes: DataFrame | None) -> DataFrame:
     """Claim lines with positive quantity plus the city and district of their route."""
-    return _locate(claims.where(F.col("quantity") > 0), routes)
+    return locate(claims.where(F.col("quantity") > 0), routes)
 
 
 def _items_by_place(claims: DataFrame, routes: DataFrame | None, place: str) -> DataFrame:
     # Aggregate lines to routes first; only per-route rows meet the dimension.
     per_route = (claims.where(F.col("quantity") > 0).groupBy("route")
                  .agg(F.sum("quantity").alias("items")))
-    return _locate(per_route, routes).groupBy(place).agg(F.sum("items").alias("items"))
+    return locate(per_route, routes).groupBy(place).agg(F.sum("items").alias("items"))
 
 
 def top_cities(claims: DataFrame, routes: DataFrame | None, k: int = 10) -> DataFrame:

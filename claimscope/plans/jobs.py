@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.constants import DAMAGE
+from claimscope.constants import CLAIM_COLUMNS, DAMAGE
 from claimscope.functions import (
     clean_text, month_label, month_ordinal, parse_claim_date, parse_decimal_comma,
     parse_quantity, route_key,
@@ -30,6 +30,7 @@ from claimscope.sources.feeds import (
     load_shortage_claims as _load_shortage, map_aliases as _map_aliases, raw_feeds, unify_claims,
 )
 from claimscope.sources.delimited import normalize_headers
+from claimscope.sources.exports import EXPORTS, ROWS_PER_FILE, land_export, landed_files, row_in_file
 from claimscope.sources.tables import RAW_SCHEMAS, read_table
 from claimscope.streaming import merges
 from claimscope.streaming import tables as merges_tables
@@ -133,6 +134,27 @@ def load_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     return followups.load_followups(read_table(spark, data_dir, "followups"))
 
 
+def import_exports(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Every claim line of a folder of CSV exports, with its file, row and place.
+
+    `data_dir` holds one sub-folder of export files per landing table.  They are
+    landed in `landing_dir` (a new folder by default), which every other job can
+    start from; the claims, routes and known follow-ups are stored as well.  A
+    missing export is logged and the rest is loaded.
+    """
+    out = landing_dir or job_dir(spark, "import_exports")
+    for export in EXPORTS:
+        land_export(spark, data_dir, export, out)
+    write_table(load_followups(spark, out), f"{out}/known_followups")
+    files = [landed_files(read_table(spark, out, table)).withColumn("kind", F.lit(feed.kind))
+             for table, feed in (("damage_claims", DAMAGE_FEED), ("shortage_claims", SHORTAGE_FEED))]
+    lines = geography.locate(_claims(spark, out), _routes(spark, out)).withColumn(
+        "file_no", F.floor(F.col("line_id") / ROWS_PER_FILE))
+    return lines.join(files[0].unionByName(files[1]), ["kind", "file_no"]).select(
+        "kind", "source_file", row_in_file().alias("row_no"),
+        *[c for c in CLAIM_COLUMNS if c not in ("kind", "line_id")], "city", "district")
+
+
 # ---------------------------------------------------------------- filters ---
 
 def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:

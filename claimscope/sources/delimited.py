@@ -49,9 +49,11 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
     """CSV exports with a header line, every field as text.
 
     Headers are normalised (BOM removed, stripped, lower-cased) and, unless
-    `nulls` is False, missing-cell tokens become nulls.
+    `nulls` is False, missing-cell tokens become nulls.  Quoted fields may hold
+    line breaks.  All files must order their columns alike; `sources.exports`
+    reads those that don't.
     """
-    df = normalize_headers(_csv(spark, sep, encoding, True).csv(paths))
+    df = normalize_headers(_csv(spark, sep, encoding, True).option("multiLine", True).csv(paths))
     return null_tokens(df) if nulls else df
 
 
