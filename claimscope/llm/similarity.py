@@ -67,11 +67,15 @@ def differences(one: int, two: int, similarity: float) -> int:
 
 @lru_cache(maxsize=4)
 def band_starts(similarity: float, largest: int) -> np.ndarray:
-    """First size of every band; a partner of a set lies in the same or a neighbouring band."""
+    """First size of every band; a partner of a set lies in the same or a neighbouring band.
+
+    The list ends two bands beyond that of `largest`.  No start depends on `largest`:
+    partners must be indexed alike whatever sets lie beside them.
+    """
     starts = [1]
-    while starts[-1] <= largest:
+    while len(starts) < 3 or starts[-2] <= largest:
         starts.append(max(starts[-1] + 1, int(np.ceil(starts[-1] / similarity - 1e-9))))
-    return np.array([*starts, int(np.ceil(starts[-1] / similarity)) + 1])
+    return np.array(starts)
 
 
 @lru_cache(maxsize=4096)

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from claimscope.llm.similarity import similar_groups, similarity_report
+from claimscope.llm.similarity import ShingleSets, band_starts, similar_groups, similarity_report
 
 
 def shingles(text, n):
@@ -63,6 +63,34 @@ def test_equals_brute_force(spark, words, percent):
     assert len({c for _, c in expected.values()}) < len(rows) * 0.8
 
 
+def entries_alone(text, words, similarity):
+    data = np.frombuffer(text.encode(), np.uint8)
+    return set(ShingleSets.of(data, np.zeros(1, np.int64), words).index_entries(similarity)[0].tolist())
+
+
+@pytest.mark.parametrize("similarity", [0.6, 0.8, 0.85])
+def test_partners_meet_across_band_borders_from_any_block(similarity):
+    for border in band_starts(similarity, 400)[1:-2].tolist():
+        for size in (border - 1, border):
+            for larger in {size + 1, int(size / similarity + 1e-9)}:
+                if larger == size or size < similarity * larger - 1e-9:
+                    continue
+                for name in "abcdefgh":
+                    text = [f"{name}{i}" for i in range(larger)]
+                    one, two = (entries_alone(" ".join(text[:n]), 1, similarity) for n in (size, larger))
+                    assert one & two, (size, larger)
+
+
+def test_links_across_band_borders_with_one_document_per_partition(spark):
+    rows = []
+    for border in band_starts(0.85, 60)[6:-2].tolist():
+        text = [f"b{border}w{i}" for i in range(border + 3)]
+        rows += [(len(rows), " ".join(text[:-1])), (len(rows) + 1, " ".join(text))]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_groups(docs, words=4, similarity=0.85).collect()}
+    assert found == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
