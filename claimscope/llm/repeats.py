@@ -4,6 +4,9 @@ A byte goes if a string of `length` bytes covers it that also starts earlier in
 the corpus.  Texts are cut into segments at content-defined marks, so that equal
 strings fall into segments with equal marks wherever they lie:
 
+0. A sample of the documents shows which strings are common.  A mark is the rarest
+   choice that a string offers, so a sentence that many documents hold in different
+   surroundings does not bring all of them together.
 1. Segments meet by mark.  Copies of a whole segment are told by a digest, and
    all but the earliest go.  Segments that share a mark but differ may still
    share strings; only the earliest copy of each is looked at further.
@@ -19,6 +22,7 @@ Rows between the steps are packed arrays, dealt by mark or by document.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,10 @@ REPEAT_BYTES = 100
 GRAM_BYTES = 44
 # Parts of the index for each shuffle partition; an index needs about 150 bytes of memory per byte of text.
 INDEX_PARTS = 4
+# One document in so many is looked at for common strings; those seen this often there count as common.
+SAMPLE_ONE_IN = 1024
+COMMON_TIMES = 4
+MOST_COMMON = 1 << 20
 
 _SPANS = "part int, open boolean, docs binary, starts binary, ends binary, marks binary"
 _Spans = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -64,7 +72,49 @@ def _unpacked(column: pa.Array, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), kind) for x in column if x.is_valid]
 
 
-def _segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+@dataclass(frozen=True)
+class CommonGrams:
+    """Hashes of common grams in rising order, and the power of two that their number in the sample reaches."""
+
+    grams: np.ndarray
+    levels: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, times: np.ndarray) -> CommonGrams:
+        order = np.argsort(grams)
+        return cls(grams[order], np.log2(times[order]).astype(np.uint64))
+
+    def rarest_first(self, grams: np.ndarray) -> np.ndarray:
+        """Keys that put rare grams before common ones, and equally common ones in the order of their hashes."""
+        keys = grams >> np.uint64(6)
+        if len(self.grams):
+            known = np.zeros(1 << 20, bool)
+            known[self.grams >> np.uint64(44)] = True
+            at = np.flatnonzero(known[grams >> np.uint64(44)])
+            place = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
+            found = self.grams[place] == grams[at]
+            keys[at[found]] |= self.levels[place[found]] << np.uint64(58)
+        return keys
+
+
+def _count_grams(batches: Iterable[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in text_blocks(batch.column(0)):
+            grams, times = np.unique(SpanHash.of_bytes(block.data).grams(gram), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times)], names=["gram", "times"])
+
+
+def common_grams(docs: DataFrame, gram: int, one_in: int = SAMPLE_ONE_IN) -> CommonGrams:
+    """The common grams of `docs`.  They only steer the choice of marks; any sample leads to the same result."""
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
+    found = (sample.mapInArrow(lambda b: _count_grams(b, gram), "gram long, times long")
+             .groupBy("gram").agg(F.sum("times").alias("times")).where(F.col("times") >= COMMON_TIMES)
+             .orderBy(F.desc("times"), "gram").limit(MOST_COMMON).toArrow())
+    return CommonGrams.of(found["gram"].to_numpy().view(np.uint64), found["times"].to_numpy())
+
+
+def _segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, gram: int,
+              common: CommonGrams) -> tuple[np.ndarray, ...]:
     """Runs of string starts with the same mark: text number, first and last start, mark and digest."""
     inside = np.zeros(len(data) + 1, np.int32)
     long_enough = ends - starts >= length
@@ -73,29 +123,37 @@ def _segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: in
     at = np.flatnonzero(np.cumsum(inside[:-1]))
     spans = SpanHash.of_bytes(data)
     grams = spans.grams(gram)
-    mark = sliding_argmin(grams, length - gram + 1)[at] if len(at) else at
+    mark = sliding_argmin(common.rarest_first(grams), length - gram + 1)[at] if len(at) else at
     cuts = np.append(np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (np.diff(at) != 1))[:len(at)]), len(at))
     first, last = at[cuts[:-1]], at[cuts[1:] - 1]
     return (np.searchsorted(starts, first, side="right") - 1, first, last, grams[mark[cuts[:-1]]],
             spans.spans(first, last + length))
 
 
-def _mark_texts(batches: Iterable[pa.RecordBatch], length: int, gram: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _mark_texts(batches: Iterable[pa.RecordBatch], length: int, gram: int, parts: int,
+                common: CommonGrams) -> Iterator[pa.RecordBatch]:
+    """Segments dealt by mark; those with an earlier copy in their batch are settled and dealt by document, without a mark."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         found: list[list[np.ndarray]] = [[] for _ in range(5)]
         for block in text_blocks(batch.column(1)):
             # Empty texts share their start with the next one.
             full = block.ends > block.starts
-            text, first, last, mark, digest = _segments(block.data, block.starts[full], block.ends[full], length, gram)
+            text, first, last, mark, digest = _segments(block.data, block.starts[full], block.ends[full], length, gram, common)
             own = np.flatnonzero(full)[text]
             for column, values in zip(found, (ids[own + block.first], (first - block.starts[own]).astype(np.uint32),
                                               (last - first).astype(np.uint8), mark, digest), strict=True):
                 column.append(values)
         docs, first, more, mark, digest = map(_joined, found, (np.int64, np.uint32, np.uint8, np.uint64, np.uint64))
-        yield _packed((mark % np.uint64(parts)).astype(np.int32),
-                      [docs, first, more, (mark >> np.uint64(32)).astype(np.uint32), digest],
-                      ["docs", "starts", "more", "marks", "digests"])
+        order = np.lexsort((first, docs, digest))
+        docs, first, more, mark, digest = (c[order] for c in (docs, first, more, mark, digest))
+        new = np.append(True, digest[1:] != digest[:-1])[:len(digest)]
+        names = ["docs", "starts", "more", "marks", "digests"]
+        yield _packed((mark[new] % np.uint64(parts)).astype(np.int32),
+                      [docs[new], first[new], more[new], (mark[new] >> np.uint64(32)).astype(np.uint32), digest[new]], names)
+        none = pa.scalar(None, pa.binary())
+        yield _packed(docs[~new] % parts, [docs[~new], first[~new], more[~new]], names[:3],
+                      marks=none, digests=none).select(["part", *names])
 
 
 def _spans_by_document(spans: _Spans, parts: int, opened: bool) -> pa.RecordBatch:
@@ -107,6 +165,12 @@ def _compare_segments(batches: Iterable[pa.RecordBatch], length: int, parts: int
     """Spans of copied segments, and open segments whose mark has others with different text."""
     columns: list[list[np.ndarray]] = [[] for _ in range(5)]
     for batch in batches:
+        settled = batch.filter(batch.column(4).is_null())
+        if settled.num_rows:
+            docs, first, more = (_joined(_unpacked(settled.column(i + 1), kind), kind)
+                                 for i, kind in enumerate((np.int64, np.uint32, np.uint8)))
+            yield _spans_by_document((docs, first, first + more + np.uint32(length), np.zeros(len(docs), np.uint32)), parts, False)
+        batch = batch.filter(batch.column(4).is_valid())
         for i, kind in enumerate((np.int64, np.uint32, np.uint8, np.uint32, np.uint64)):
             columns[i] += _unpacked(batch.column(i + 1), kind)
     docs, first, more, mark, digest = map(_joined, columns, (np.int64, np.uint32, np.uint8, np.uint32, np.uint64))
@@ -320,7 +384,8 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     def step(rows: DataFrame, work: Callable, schema: str, tasks: int = parts) -> DataFrame:
         return rows.repartition(tasks, "part").mapInArrow(work, schema)
 
-    marked = source.mapInArrow(lambda b: _mark_texts(b, length, gram, parts),
+    common = common_grams(source, gram)
+    marked = source.mapInArrow(lambda b: _mark_texts(b, length, gram, parts, common),
                                "part int, docs binary, starts binary, more binary, marks binary, digests binary")
     compared = step(marked, lambda b: _compare_segments(b, length, parts), _SPANS).transform(checkpointed)
     segments = _meet_documents(source, compared.where("open"), parts).mapInArrow(

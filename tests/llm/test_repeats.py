@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimscope.llm import repeats
 from claimscope.llm.repeats import RunLengthIndex, remove_repeats, repeated_strings, repeats_report, suffix_array
 
 
@@ -66,6 +67,29 @@ def test_equals_brute_force(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_sentence_does_not_bring_its_surroundings_together(spark, monkeypatch):
+    pick = random.Random(8)
+    noise = lambda: "".join(pick.choice("abcdefgh ") for _ in range(120))
+    short, long = "the same short sentence stands in many documents of this corpus", "0123456789 and so on " * 8
+    rows = [(i, noise() + (short if i % 2 else long) + noise()) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    common = repeats.common_grams(docs, 44, one_in=4)
+    data = np.frombuffer("".join(t for _, t in rows).encode(), np.uint8)
+    ends = np.cumsum([len(t) for _, t in rows])
+    starts = np.append(0, ends[:-1])
+
+    def largest_group(known):
+        """Most segments of different text that share a mark."""
+        _, _, _, mark, digest = repeats._segments(data, starts, ends, 100, 44, known)
+        return np.unique(np.unique(np.stack([mark, digest]), axis=1)[0], return_counts=True)[1].max()
+
+    none = repeats.CommonGrams.of(np.empty(0, np.uint64), np.empty(0, np.int64))
+    assert largest_group(none) >= 300
+    assert largest_group(common) < 30
+    monkeypatch.setattr(repeats, "common_grams", lambda *_: common)
+    assert result(remove_repeats(docs)) == by_brute_force(rows, 100)
+
+
 def test_corpus(spark, sf0001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in repeats_report(spark, sf0001).collect()}
