@@ -186,16 +186,20 @@ def _expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarr
 
 
 def fit_on_sample(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Fit a model on up to `per_language` texts of every language, chosen by a hash of the text.
+    """Fit a model on up to `per_language` different texts of every language, chosen by a hash of the text.
 
-    Null, empty and unlabelled texts teach nothing.
+    Null, empty and unlabelled texts teach nothing, and copies of a text teach no more than the text.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & (F.length("text") > 0))
     # The languages are few; one top-k query each keeps the sample bounded on every task.
     names = sorted(r.lang for r in rows.select("lang").distinct().collect())
-    sample = [r for name in names
-              for r in rows.where(F.col("lang") == name).orderBy(F.xxhash64("text")).limit(per_language).collect()]
+    code = F.xxhash64("text")
+    chosen = F.lit(False)
+    for name in names:
+        own = rows.where(F.col("lang") == name).select(code.alias("code")).distinct().orderBy("code").limit(per_language)
+        chosen |= (F.col("lang") == name) & (code <= own.agg(F.max("code")).first()[0])
+    sample = rows.where(chosen).distinct().orderBy("lang", code, "text").collect()
     return fit([r.text for r in sample], [r.lang for r in sample])
 
 

@@ -2,7 +2,7 @@ from itertools import product
 
 import numpy as np
 
-from claimscope.llm.language_id import LanguageModel, fit, language_report, with_language
+from claimscope.llm.language_id import LanguageModel, fit, fit_on_sample, language_report, with_language
 
 ENGLISH = "the cat and the dog were sitting with their friends when something strange happened there "
 GERMAN = "der hund und die katze saßen mit ihren freunden als plötzlich etwas seltsames geschah "
@@ -38,6 +38,15 @@ def test_mixed_and_odd_texts(spark):
     assert {r.lang_pred for r in with_language(docs, fit([], [])).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_the_sample(spark, monkeypatch):
+    rows = [(f"text {i}", "en") for i in range(6) for _ in range(20)] + [("texte", "fr")] * 9
+    taken = []
+    monkeypatch.setattr("claimscope.llm.language_id.fit", lambda texts, langs: taken.extend(zip(langs, texts)))
+    fit_on_sample(spark.createDataFrame(rows, "text string, lang string"), per_language=4)
+    assert len(taken) == len(set(taken)) == 5
+    assert [lang for lang, _ in taken] == ["en"] * 4 + ["fr"]
+
+
 def test_held_out_accuracy_on_a_corpus(spark, sf001):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = [r for r in language_report(spark, sf001).collect() if r.held_out and truth[r.doc_id]]
