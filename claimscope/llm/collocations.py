@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.llm.bytescan import Block, SpanHash, lower_ascii, text_blocks, word_spans
+from claimscope.llm.bytescan import Block, SpanHash, lower_ascii, mix, text_blocks, utf8_column, word_spans
 from claimscope.llm.columns import read_corpus_table
 from claimscope.operators.checkpoints import checkpointed
 from claimscope.operators.skew import join_spread
@@ -36,7 +36,9 @@ NO_LANGUAGE = "und"
 # The filter of frequent neighbours: 8 MB, whatever the corpus.  A fuller filter only shortens fewer windows.
 FILTER_BITS = 1 << 26
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
+# Hashes that a task gathers before it sends them off.
+PAIRS_HELD = 1 << 19
 _LOWER = lower_ascii()
 _STOP = np.zeros(256, bool)
 _STOP[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -46,11 +48,10 @@ _WORD[[0x20, 0x09]] = False
 
 @dataclass
 class _Words:
-    """The words of a block: their text, their row, and for each a hash of it and the next word (if one follows)."""
+    """The words of a block in codes: the row of each, whether another follows, and a hash of both."""
 
-    data: np.ndarray
-    opens: np.ndarray
-    closes: np.ndarray
+    dictionary: pa.Array
+    code: np.ndarray
     row: np.ndarray
     followed: np.ndarray
     pairs: np.ndarray
@@ -62,9 +63,14 @@ class _Words:
         row = np.searchsorted(block.starts, opens, side="right") - 1
         stops = np.append(0, np.cumsum(_STOP[data], dtype=np.int32))
         followed = np.append((row[1:] == row[:-1]) & (stops[opens[1:]] == stops[closes[:-1]]), False)[:len(opens)]
-        pairs = np.append(SpanHash(SpanHash.of_bytes(data).spans(opens, closes)).grams(2), np.uint64(0))[:len(opens)]
+        coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(opens), [
+            None, pa.py_buffer(np.append(0, np.cumsum(closes - opens))), pa.py_buffer(data[_WORD[data]])]).dictionary_encode()
+        code = coded.indices.to_numpy()
+        content, ends = utf8_column(coded.dictionary.cast(pa.large_string()))
+        words = SpanHash.of_bytes(content).spans(ends[:-1], ends[1:])[code]
         row = block.first + row
-        return cls(data, opens, closes, row, followed, pairs ^ row_seeds[row])
+        pairs = mix(words * np.uint64(0xD6E8FEB86659FD93) + np.append(words[1:], np.uint64(0))[:len(words)]) ^ row_seeds[row]
+        return cls(coded.dictionary, code, row, followed, pairs)
 
 
 def _languages(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -75,14 +81,52 @@ def _languages(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return coded, seeds[coded.indices.to_numpy()] if len(column) else np.empty(0, np.uint64)
 
 
-def _count_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of neighbouring words, with their number in a block of texts."""
+def _packed(pairs: list[np.ndarray], counts: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """Summed counts of hashes, packed into one row per part of all hashes."""
+    pair, count = _summed(pairs, counts)
+    part = (pair % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    pair, count, part = pair[order], count[order], part[order]
+    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+    return pa.RecordBatch.from_arrays([
+        pa.array(part[cuts[:-1]]), pa.array([pair[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        pa.array([count[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["part", "pairs", "counts"])
+
+
+def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    pair, count = np.concatenate([np.empty(0, np.uint64), *pairs]), np.concatenate([np.empty(0, np.int64), *counts])
+    order = np.argsort(pair)
+    pair, count = pair[order], count[order]
+    first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])
+    return pair[first], np.add.reduceat(count, first) if len(first) else count
+
+
+def _count_neighbours(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of neighbouring words with their numbers, packed by part."""
+    pairs, counts = [], []
     for batch in batches:
         seeds = _languages(batch.column(0))[1]
         for block in text_blocks(batch.column(1), BLOCK_BYTES):
             words = _Words.of(block, seeds)
-            pairs, counts = np.unique(words.pairs[words.followed], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+            pair, count = np.unique(words.pairs[words.followed], return_counts=True)
+            pairs.append(pair)
+            counts.append(count)
+            if sum(map(len, pairs)) > PAIRS_HELD:
+                yield _packed(pairs, counts, parts)
+                pairs, counts = [], []
+    yield _packed(pairs, counts, parts)
+
+
+def _mark_frequent(batches: Iterable[pa.RecordBatch], least_count: int, slots: int) -> Iterator[pa.RecordBatch]:
+    """The bits of the filter that stand for the frequent hashes of a part."""
+    pairs, counts = [], []
+    for batch in batches:
+        pairs += [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
+        counts += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(2)]
+    pair, count = _summed(pairs, counts)
+    slot, bit = _place(pair[count >= least_count], slots)
+    yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array((np.uint64(1) << bit).view(np.int64))],
+                                     names=["slot", "bits"])
 
 
 def _count_windows(batches: Iterable[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -92,14 +136,11 @@ def _count_windows(batches: Iterable[pa.RecordBatch], longest: int, frequent: np
         languages, seeds = _languages(batch.column(0))
         for block in text_blocks(batch.column(1), BLOCK_BYTES):
             words = _Words.of(block, seeds)
-            if not len(words.opens):
+            if not len(words.code):
                 continue
             slot, bit = _place(words.pairs, len(frequent))
             goes_on = words.followed & (frequent[slot] >> bit & np.uint64(1)).astype(bool)
-            coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words.opens), [
-                None, pa.py_buffer(np.append(0, np.cumsum(words.closes - words.opens))),
-                pa.py_buffer(words.data[_WORD[words.data]])]).dictionary_encode()
-            code = coded.indices.to_numpy()
+            code = words.code
             window, inside = [code], np.ones(len(code), bool)
             for lead in range(1, longest):
                 later = np.append(code[lead:], np.full(lead, -1, code.dtype))[:len(code)]
@@ -107,7 +148,7 @@ def _count_windows(batches: Iterable[pa.RecordBatch], longest: int, frequent: np
                 window.append(np.where(inside, later, -1))
             counted = pa.table({"lang": languages.indices.to_numpy()[words.row], **dict(zip(columns, window))}).group_by(
                 ["lang", *columns], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
-            text = coded.dictionary.cast(pa.large_string()).cast(pa.string())
+            text = words.dictionary.cast(pa.large_string()).cast(pa.string())
             out = [languages.dictionary.take(counted["lang"].combine_chunks())]
             for name in columns:
                 place = counted[name].to_numpy()
@@ -124,18 +165,12 @@ def _place(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(6)) % np.uint64(slots), hashes & np.uint64(63)
 
 
-def _slots(batches: Iterable[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slot, bit = _place(batch.column(0).to_numpy().view(np.uint64), slots)
-        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array((np.uint64(1) << bit).view(np.int64))],
-                                         names=["slot", "bits"])
-
-
 def _frequent_neighbours(texts: DataFrame, least_count: int, bits: int) -> np.ndarray:
     """A filter that holds every pair of neighbouring words that occurs `least_count` times."""
     slots = bits // 64
-    marked = (texts.mapInArrow(_count_neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= least_count).select("pair").mapInArrow(lambda b: _slots(b, slots), "slot long, bits long")
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = (texts.mapInArrow(lambda b: _count_neighbours(b, parts), "part int, pairs binary, counts binary")
+              .repartition(parts, "part").mapInArrow(lambda b: _mark_frequent(b, least_count, slots), "slot long, bits long")
               .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow())
     out = np.zeros(slots, np.uint64)
     out[marked["slot"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
