@@ -29,7 +29,9 @@ from claimscope.llm.bytescan import text_blocks
 from claimscope.llm.columns import read_corpus_table, with_text_columns
 
 MODEL_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 1 << 22
+# Text encoded at a time, and ids decoded at a time: they bound a task's memory.
+BLOCK_BYTES = 1 << 21
+IDS_DECODED = 1 << 18
 
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -261,6 +263,14 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The text of each run of ids between two bounds; every byte that is no UTF-8 becomes U+FFFD."""
+        out: list[str] = []
+        while len(out) < len(bounds) - 1:
+            end = int(np.searchsorted(bounds, bounds[len(out)] + IDS_DECODED, side="right"))
+            own = bounds[len(out):max(end, len(out) + 2)]
+            out += self._decode(ids[own[0]:own[-1]], own - own[0])
+        return out
+
+    def _decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         sizes = self._lengths[ids]
         ends = np.cumsum(sizes)
         data = self._bytes[np.arange(int(ends[-1]) if len(ends) else 0)
