@@ -5,11 +5,10 @@ text: a window of the longest phrases' length, padded where the piece ends.  Spa
 ROLLUP sums these counts over ever shorter beginnings of the windows, which gives the
 number of occurrences of every shorter phrase without counting it apart.
 
-Most windows of a large corpus occur once and cannot matter.  A first pass counts
-hashes of neighbouring words and notes the frequent ones in a filter of fixed size.
-Windows end where two neighbours are certainly rare, so most of them shrink to single
-words.  A phrase that reaches the least count holds frequent neighbours only: its
-count, and those of its parts, stay exact.
+Most windows of a large corpus occur once and cannot matter.  A first pass counts 64-bit
+hashes of phrases and notes the frequent ones in a filter of fixed size.  Every window is
+padded from where its beginning is certainly rare, so few different windows remain.  A
+phrase that reaches the least count begins no such window: all counts stay exact.
 """
 from __future__ import annotations
 
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 from claimscope.llm.bytescan import Block, SpanHash, lower_ascii, mix, text_blocks, utf8_column, word_spans
 from claimscope.llm.columns import read_corpus_table
 from claimscope.operators.checkpoints import checkpointed
-from claimscope.operators.skew import join_spread
 
 LONGEST = 3
 LEAST_COUNT = 10
@@ -33,12 +31,14 @@ COVERED_PERCENT = 50
 TOP_PHRASES = 2000
 SCALE = 1_000_000
 NO_LANGUAGE = "und"
-# The filter of frequent neighbours: 8 MB, whatever the corpus.  A fuller filter only shortens fewer windows.
+# The filter of frequent phrases: 8 MB, whatever the corpus.  A fuller filter only shortens fewer windows.
 FILTER_BITS = 1 << 26
 
 BLOCK_BYTES = 1 << 21
 # Hashes that a task gathers before it sends them off.
-PAIRS_HELD = 1 << 19
+HASHES_HELD = 1 << 19
+# Parts of the hashes per shuffle partition: a task sorts one part in memory.
+HASH_PARTS = 4
 _LOWER = lower_ascii()
 _STOP = np.zeros(256, bool)
 _STOP[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -48,16 +48,18 @@ _WORD[[0x20, 0x09]] = False
 
 @dataclass
 class _Words:
-    """The words of a block in codes: the row of each, whether another follows, and a hash of both."""
+    """The words of a block in codes, and the row of each.
+
+    `phrases` has, per number of words, which words begin a phrase of that length, and its hashes.
+    """
 
     dictionary: pa.Array
     code: np.ndarray
     row: np.ndarray
-    followed: np.ndarray
-    pairs: np.ndarray
+    phrases: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def of(cls, block: Block, row_seeds: np.ndarray) -> _Words:
+    def of(cls, block: Block, row_seeds: np.ndarray, longest: int) -> _Words:
         data = _LOWER[block.data]
         opens, closes = word_spans(data, _WORD, block.starts)
         row = np.searchsorted(block.starts, opens, side="right") - 1
@@ -69,8 +71,14 @@ class _Words:
         content, ends = utf8_column(coded.dictionary.cast(pa.large_string()))
         words = SpanHash.of_bytes(content).spans(ends[:-1], ends[1:])[code]
         row = block.first + row
-        pairs = mix(words * np.uint64(0xD6E8FEB86659FD93) + np.append(words[1:], np.uint64(0))[:len(words)]) ^ row_seeds[row]
-        return cls(coded.dictionary, code, row, followed, pairs)
+        begins, hashes = np.ones(len(words), bool), words ^ row_seeds[row]
+        phrases = [(begins, hashes)]
+        for lead in range(1, longest):
+            begins = begins & np.append(followed[lead - 1:], np.zeros(lead - 1, bool))[:len(words)]
+            later = np.append(words[lead:], np.zeros(lead, np.uint64))[:len(words)]
+            hashes = mix(hashes * np.uint64(0xD6E8FEB86659FD93) + later)
+            phrases.append((begins, hashes))
+        return cls(coded.dictionary, code, row, phrases)
 
 
 def _languages(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -81,70 +89,75 @@ def _languages(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return coded, seeds[coded.indices.to_numpy()] if len(column) else np.empty(0, np.uint64)
 
 
-def _packed(pairs: list[np.ndarray], counts: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """Summed counts of hashes, packed into one row per part of all hashes."""
-    pair, count = _summed(pairs, counts)
-    part = (pair % np.uint64(parts)).astype(np.int32)
+def _packed(hashes: list[np.ndarray], counts: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """Summed counts of hashes, packed into one row per part of all hashes.
+
+    A part and four more bytes stand for a hash.  Hashes that then agree are counted together,
+    so some rare phrases pass as frequent, and no frequent one is lost.
+    """
+    own, count = _summed(hashes, counts)
+    part = (own % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
-    pair, count, part = pair[order], count[order], part[order]
+    short, count, part = (own[order] >> np.uint64(32)).astype(np.uint32), count[order], part[order]
     cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
     return pa.RecordBatch.from_arrays([
-        pa.array(part[cuts[:-1]]), pa.array([pair[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        pa.array([count[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["part", "pairs", "counts"])
+        pa.array(part[cuts[:-1]]), pa.array([short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        pa.array([count[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["part", "hashes", "counts"])
 
 
-def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    pair, count = np.concatenate([np.empty(0, np.uint64), *pairs]), np.concatenate([np.empty(0, np.int64), *counts])
-    order = np.argsort(pair)
-    pair, count = pair[order], count[order]
-    first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])
-    return pair[first], np.add.reduceat(count, first) if len(first) else count
+def _summed(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    own, count = np.concatenate(hashes), np.concatenate(counts)
+    order = np.argsort(own)
+    own, count = own[order], count[order]
+    first = np.flatnonzero(np.append(True, own[1:] != own[:-1])[:len(own)])
+    return own[first], np.add.reduceat(count, first, dtype=np.uint32) if len(first) else count
 
 
-def _count_neighbours(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of neighbouring words with their numbers, packed by part."""
-    pairs, counts = [], []
+def _count_hashes(batches: Iterable[pa.RecordBatch], longest: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of phrases with their numbers, packed by part."""
+    hashes, counts = [], []
     for batch in batches:
         seeds = _languages(batch.column(0))[1]
         for block in text_blocks(batch.column(1), BLOCK_BYTES):
-            words = _Words.of(block, seeds)
-            pair, count = np.unique(words.pairs[words.followed], return_counts=True)
-            pairs.append(pair)
-            counts.append(count)
-            if sum(map(len, pairs)) > PAIRS_HELD:
-                yield _packed(pairs, counts, parts)
-                pairs, counts = [], []
-    yield _packed(pairs, counts, parts)
+            for begins, found in _Words.of(block, seeds, longest).phrases:
+                found, count = np.unique(found[begins], return_counts=True)
+                hashes.append(found)
+                counts.append(count.astype(np.uint32))
+            if sum(map(len, hashes)) > HASHES_HELD:
+                yield _packed(hashes, counts, parts)
+                hashes, counts = [], []
+    if hashes:
+        yield _packed(hashes, counts, parts)
 
 
 def _mark_frequent(batches: Iterable[pa.RecordBatch], least_count: int, slots: int) -> Iterator[pa.RecordBatch]:
-    """The bits of the filter that stand for the frequent hashes of a part."""
-    pairs, counts = [], []
+    """The bits of the filter that stand for the frequent hashes of some parts."""
+    held: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
     for batch in batches:
-        pairs += [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
-        counts += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(2)]
-    pair, count = _summed(pairs, counts)
-    slot, bit = _place(pair[count >= least_count], slots)
-    yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array((np.uint64(1) << bit).view(np.int64))],
-                                     names=["slot", "bits"])
-
-
-def _count_windows(batches: Iterable[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Windows that end before rare neighbours, with their number in a block of texts."""
+        for part, hashes, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            own = held.setdefault(part, ([], []))
+            own[0].append(np.frombuffer(hashes, np.uint32))
+            own[1].append(np.frombuffer(counts, np.uint32))
+    for part in list(held):
+        short, count = _summed(*held.pop(part))
+        slot, bit = _place(short[count >= least_count], part, slots)
+        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array((np.uint64(1) << bit).view(np.int64))],
+                                         names=["slot", "bits"])
+
+
+def _count_windows(batches: Iterable[pa.RecordBatch], longest: int, frequent: _Filter) -> Iterator[pa.RecordBatch]:
+    """Windows, padded from where they are rare, with their number in a block of texts."""
     columns = _window_columns(longest)
     for batch in batches:
         languages, seeds = _languages(batch.column(0))
         for block in text_blocks(batch.column(1), BLOCK_BYTES):
-            words = _Words.of(block, seeds)
+            words = _Words.of(block, seeds, longest)
             if not len(words.code):
                 continue
-            slot, bit = _place(words.pairs, len(frequent))
-            goes_on = words.followed & (frequent[slot] >> bit & np.uint64(1)).astype(bool)
-            code = words.code
-            window, inside = [code], np.ones(len(code), bool)
-            for lead in range(1, longest):
-                later = np.append(code[lead:], np.full(lead, -1, code.dtype))[:len(code)]
-                inside = inside & np.append(goes_on[lead - 1:], np.zeros(lead - 1, bool))[:len(code)]
+            window, inside = [], np.ones(len(words.code), bool)
+            for lead, (begins, hashes) in enumerate(words.phrases):
+                inside = inside & begins & frequent.holds(hashes)
+                later = np.append(words.code[lead:], np.full(lead, -1, words.code.dtype))[:len(inside)]
                 window.append(np.where(inside, later, -1))
             counted = pa.table({"lang": languages.indices.to_numpy()[words.row], **dict(zip(columns, window))}).group_by(
                 ["lang", *columns], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
@@ -160,21 +173,34 @@ def _window_columns(longest: int) -> list[str]:
     return [f"word{i + 1}" for i in range(longest)]
 
 
-def _place(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where hashes lie in a filter of 64-bit slots."""
-    return (hashes >> np.uint64(6)) % np.uint64(slots), hashes & np.uint64(63)
+@dataclass(frozen=True)
+class _Filter:
+    """The frequent phrases, as bits in 64-bit slots."""
+
+    slots: np.ndarray
+    parts: int
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        slot, bit = _place((hashes >> np.uint64(32)).astype(np.uint32), hashes % np.uint64(self.parts), len(self.slots))
+        return (self.slots[slot] >> bit & np.uint64(1)).astype(bool)
+
+
+def _place(short: np.ndarray, part: np.ndarray | int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slot and bit of hashes, given their part and their upper half."""
+    code = mix(short.astype(np.uint64) << np.uint64(32) ^ np.asarray(part, np.uint64))
+    return (code >> np.uint64(6)) % np.uint64(slots), code & np.uint64(63)
 
 
-def _frequent_neighbours(texts: DataFrame, least_count: int, bits: int) -> np.ndarray:
-    """A filter that holds every pair of neighbouring words that occurs `least_count` times."""
+def _frequent_phrases(texts: DataFrame, longest: int, least_count: int, bits: int) -> _Filter:
+    """A filter that holds every phrase that occurs `least_count` times."""
     slots = bits // 64
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marked = (texts.mapInArrow(lambda b: _count_neighbours(b, parts), "part int, pairs binary, counts binary")
+    parts = HASH_PARTS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = (texts.mapInArrow(lambda b: _count_hashes(b, longest, parts), "part int, hashes binary, counts binary")
               .repartition(parts, "part").mapInArrow(lambda b: _mark_frequent(b, least_count, slots), "slot long, bits long")
               .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow())
     out = np.zeros(slots, np.uint64)
     out[marked["slot"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
-    return out
+    return _Filter(out, parts)
 
 
 def phrase_counts(docs: DataFrame, *, text: str = "text", lang: str = "lang", longest: int = LONGEST,
@@ -187,12 +213,14 @@ def phrase_counts(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
     null language is `und`.
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_neighbours(texts, least_count, filter_bits))
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_phrases(texts, longest, least_count, filter_bits))
     columns = _window_columns(longest)
     windows = texts.mapInArrow(lambda b: _count_windows(b, longest, shared.value),
                                ", ".join(["lang string", *[f"{c} string" for c in columns], "n long"]))
+    # Equal windows of all tasks meet first, so that ROLLUP expands few rows.
+    distinct = windows.groupBy("lang", *columns).agg(F.sum("n").alias("n"))
     # ROLLUP drops the last columns one by one; bit i of the level is set where the i-th last column is dropped.
-    summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
+    summed = distinct.rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     is_phrase = [(F.col("level") == (1 << longest - size) - 1) & F.col(columns[size - 1]).isNotNull()
                  & (F.col("n") >= least_count) for size in range(1, longest + 1)]
     wanted = F.col("level") == (1 << longest) - 1
@@ -242,9 +270,8 @@ def collocations(docs: DataFrame, *, text: str = "text", lang: str = "lang", lon
         F.struct(F.lit(True).alias("is_first"), _joined(F.slice("words", F.lit(1), F.col("cut"))).alias("part")),
         F.struct(F.lit(False).alias("is_first"), _joined(F.slice("words", F.col("cut") + 1, size - F.col("cut"))).alias("part"))))
         .alias("side")).select("lang", "phrase", "a", "cut", "side.*")
-    # Common words are parts of many phrases.
-    found = join_spread(parts, known, ["lang", "part"], ["phrase", "cut"])
-    both = found.groupBy("lang", "phrase", "a", "cut").agg(
+    # Common words are parts of many phrases; adaptive execution splits them.
+    both = parts.join(known, ["lang", "part"]).groupBy("lang", "phrase", "a", "cut").agg(
         F.max(F.when(F.col("is_first"), F.col("part_n"))).alias("l"),
         F.max(F.when(~F.col("is_first"), F.col("part_n"))).alias("r"))
     best = both.withColumn("score", binding_score()).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("least"))
