@@ -13,7 +13,7 @@ import heapq
 import json
 import os
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 from claimscope.llm.columns import read_corpus_table, with_text_columns
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-# Words kept in memory per Python worker; beyond it the memory of words starts afresh.
+# Words kept in memory during a task; beyond it the memory of words starts afresh.
 REMEMBERED_WORDS = 300_000
+# Words, the first ones met, that a Python worker keeps for its next task.
+KEPT_WORDS = 20_000
 CHUNK_CHARS = 1 << 20
 
 # The split pattern of the byte-level vocabularies, with white space as Unicode defines it.
@@ -175,6 +177,10 @@ class BpeCodec:
         np.cumsum([len(x) for x in ids], out=bounds[1:])
         return np.concatenate([np.empty(0, np.int32), *ids]), bounds
 
+    def forget(self) -> None:
+        """Release most of the words met so far."""
+        self._known = dict(islice(self._known.items(), KEPT_WORDS))
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The text of each run of ids between two bounds; bytes that are no UTF-8 become U+FFFD."""
         sizes = self._lengths[ids]
@@ -245,7 +251,8 @@ def with_tokens(docs: DataFrame, text: str = "text", *, vocabulary: str | None =
 
         return compute
 
-    return with_text_columns(docs, text, [(name, kind) for name, kind in wanted if name], start)
+    return with_text_columns(docs, text, [(name, kind) for name, kind in wanted if name], start,
+                             finish=lambda: codec(shared.value).forget())
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

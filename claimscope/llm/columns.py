@@ -13,11 +13,13 @@ Compute = Callable[[pa.Array], Sequence[pa.Array]]
 
 
 def with_text_columns(docs: DataFrame, text: str, fields: Sequence[tuple[str, T.DataType]],
-                      start: Callable[[], Compute], keep: Sequence[str] | None = None) -> DataFrame:
+                      start: Callable[[], Compute], keep: Sequence[str] | None = None,
+                      finish: Callable[[], None] = lambda: None) -> DataFrame:
     """`docs` with the columns `fields`, computed from its column `text`.
 
     `start()` runs once per task and returns the function that turns an Arrow
-    text column into one array per field.  `keep` names the input columns to
+    text column into one array per field; `finish()` runs when a task has no more
+    texts, to release what its Python worker would hold on to.  `keep` names the input columns to
     return (all of them by default).  A computed column replaces an input
     column of the same name.
     """
@@ -32,6 +34,7 @@ def with_text_columns(docs: DataFrame, text: str, fields: Sequence[tuple[str, T.
         for batch in batches:
             columns = batch.columns
             yield pa.RecordBatch.from_arrays([*columns[:-1], *compute(columns[-1])], names=names)
+        finish()
 
     return source.mapInArrow(run, schema)
 

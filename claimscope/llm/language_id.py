@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,15 @@ _LETTER[0x61:0x7B] = _LETTER[0x80:] = True
 _ANY_LETTER = regex.compile(r"\p{L}")
 
 
+def _apart(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same texts with blanks before each, so that no n-gram reaches from one into the next."""
+    gap = max(GRAM_SIZES)
+    sizes = np.diff(np.append(starts, len(data)))
+    spaced = np.full(len(data) + gap * len(starts), 0x20, np.uint8)
+    spaced[np.arange(len(data)) + np.repeat(gap * np.arange(1, len(starts) + 1), sizes)] = data
+    return spaced, starts + gap * np.arange(1, len(starts) + 1)
+
+
 def _features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First and last byte of every word, n-gram numbers by byte, and lexicon numbers by word."""
     data = _LOWER[data]
@@ -71,6 +80,7 @@ class LanguageModel:
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every word's score per language, and the first word of each text."""
+        data, starts = _apart(data, starts)
         opens, closes, grams, words = _features(data, starts)
         scores = self.weights[words]
         if len(opens):
@@ -115,9 +125,10 @@ def fit(texts: Sequence[str], languages: Sequence[str], steps: int = TRAINING_ST
     weights = np.zeros(((len(GRAM_SIZES) + 1) << FEATURE_BITS, max(count, 1)), np.float32)
     model = LanguageModel(names, weights, np.zeros((max(count, 1),) * 2, np.float32))
     data, bounds = utf8_column(pa.array(texts, pa.large_string()))
-    opens, closes, grams, words = _features(data, bounds[:-1])
+    data, starts = _apart(data[bounds[0]:bounds[-1]], bounds[:-1] - bounds[0])
+    opens, closes, grams, words = _features(data, starts)
     label = np.array([names.index(x) for x in languages], np.int64)
-    owner = np.searchsorted(bounds[1:], opens, side="right")
+    owner = np.searchsorted(starts, opens, side="right") - 1
     pools = [np.flatnonzero(label[owner] == k) for k in range(count)]
     if count < 2:
         return model
@@ -192,14 +203,12 @@ def fit_on_sample(labelled: DataFrame, text: str = "text", lang: str = "lang", p
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & (F.length("text") > 0))
-    # The languages are few; one top-k query each keeps the sample bounded on every task.
-    names = sorted(r.lang for r in rows.select("lang").distinct().collect())
-    code = F.xxhash64("text")
-    chosen = F.lit(False)
-    for name in names:
-        own = rows.where(F.col("lang") == name).select(code.alias("code")).distinct().orderBy("code").limit(per_language)
-        chosen |= (F.col("lang") == name) & (code <= own.agg(F.max("code")).first()[0])
-    sample = rows.where(chosen).distinct().orderBy("lang", code, "text").collect()
+    coded = rows.withColumn("code", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("code"))
+    chosen = coded.select("lang", "code").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    # A few hundred rows per language.
+    sample = coded.join(F.broadcast(chosen), ["lang", "code"]).select("lang", "code", "text").distinct().orderBy(
+        "lang", "code", "text").collect()
     return fit([r.text for r in sample], [r.lang for r in sample])
 
 
@@ -241,7 +250,8 @@ def _main_language(column: pa.Array, model: LanguageModel) -> list[pa.Array]:
                 (ascii_letters[row] and group.ends[row] > group.starts[row])
                 or _ANY_LETTER.search(group.data[group.starts[row]:group.ends[row]].tobytes().decode("utf-8", "replace")))
             names.append(model.languages[best[row]] if known else UNDETERMINED)
-            scores.append(min(1.0, float(share[row])) if known else 0.0)
+            # Sums over many texts differ in their last digits with the texts' order.
+            scores.append(min(1.0, round(float(share[row]), 5)) if known else 0.0)
     return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
 

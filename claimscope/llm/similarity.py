@@ -41,6 +41,8 @@ SIMILARITY = 0.8
 # Groups up to this size are compared pair by pair; larger ones with their first member first.
 SMALL_GROUP = 8
 TILE_ROWS = 2048
+# Parts of the index per shuffle partition: a task holds a few parts and sorts them one by one.
+INDEX_PARTS = 4
 CELLS = 256
 SHORT_ENTRY_COST = 20.0
 HASHES = 8
@@ -200,7 +202,7 @@ def _shingle_column(column: pa.Array, words: int) -> list[pa.Array]:
 def _index(batches: Iterable[pa.RecordBatch], words: int, similarity: float, parts: int) -> Iterator[pa.RecordBatch]:
     """Index entries of a batch's texts, packed into one row per part of the index."""
     for batch in batches:
-        for block in text_blocks(batch.column(0), 16 << 20):
+        for block in text_blocks(batch.column(0), 8 << 20):
             entries, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             own = pa.LargeStringArray.from_buffers(
                 len(block.starts), pa.py_buffer(np.append(block.starts, len(block.data))), pa.py_buffer(block.data))
@@ -226,12 +228,19 @@ def _index(batches: Iterable[pa.RecordBatch], words: int, similarity: float, par
 
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets that share an index entry; members of large groups are listed as (entry, set) besides."""
-    entries, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    held: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
     for batch in batches:
-        entries += [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
-        names += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(2)]
-    entry, name = np.concatenate(entries), np.concatenate(names)
-    del entries, names
+        for part, entries, names in zip(*(c.to_pylist() for c in batch.columns)):
+            own = held.setdefault(part, ([], []))
+            own[0].append(np.frombuffer(entries, np.uint64))
+            own[1].append(np.frombuffer(names, np.int64))
+    # Sorting needs several times the memory of what is sorted: one part at a time.
+    for part in list(held):
+        entries, names = map(np.concatenate, held.pop(part))
+        yield from _meet_part(entries, names)
+
+
+def _meet_part(entry: np.ndarray, name: np.ndarray) -> Iterator[pa.RecordBatch]:
     order = np.lexsort((name, entry))
     entry, name = entry[order], name[order]
     once = np.ones(len(entry), bool)
@@ -249,9 +258,14 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         two.append(name[rows])
     large = at[size > SMALL_GROUP]
     rest = large[large > start[large]]
-    pairs = np.unique(np.stack([np.concatenate([*one, name[start[rest]]]), np.concatenate([*two, name[rest]])]), axis=1)
-    columns = [np.concatenate([np.zeros(pairs.shape[1], np.int64), entry[large].view(np.int64)]),
-               np.concatenate([pairs[0], np.zeros(len(large), np.int64)]), np.concatenate([pairs[1], name[large]])]
+    left, right = np.concatenate([*one, name[start[rest]]]), np.concatenate([*two, name[rest]])
+    order = np.lexsort((right, left))
+    left, right = left[order], right[order]
+    once = np.ones(len(left), bool)
+    once[1:] = (left[1:] != left[:-1]) | (right[1:] != right[:-1])
+    left, right = left[once], right[once]
+    columns = [np.concatenate([np.zeros(len(left), np.int64), entry[large].view(np.int64)]),
+               np.concatenate([left, np.zeros(len(large), np.int64)]), np.concatenate([right, name[large]])]
     for a in range(0, len(columns[0]), 100_000):
         yield pa.RecordBatch.from_arrays([pa.array(c[a:a + 100_000]) for c in columns], names=["entry", "one", "two"])
 
@@ -325,9 +339,10 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
                              lambda: lambda column: _set_columns(column, words), keep=["doc_id"]).transform(checkpointed)
     nodes = sets.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("cells").alias("cells")).transform(checkpointed)
-    met = (source.select("text").mapInArrow(lambda b: _index(b, words, similarity, parts),
+    index_parts = INDEX_PARTS * parts
+    met = (source.select("text").mapInArrow(lambda b: _index(b, words, similarity, index_parts),
                                             "part int, entries binary, sets binary")
-           .repartition(parts, "part").mapInArrow(_meet, "entry long, one long, two long").transform(checkpointed))
+           .repartition(index_parts, "part").mapInArrow(_meet, "entry long, one long, two long").transform(checkpointed))
     known = lambda name: nodes.select(F.col("set").alias(name), F.col("node").alias(f"{name}_node"),
                                       F.col("size").alias(f"{name}_size"), F.col("cells").alias(f"{name}_cells"))
     pairs = (met.where("entry = 0").select("one", "two").distinct().join(known("one"), "one").join(known("two"), "two")

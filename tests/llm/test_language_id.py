@@ -1,8 +1,9 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
-from claimscope.llm.language_id import LanguageModel, fit, fit_on_sample, language_report, with_language
+from claimscope.llm.language_id import LanguageModel, _main_language, fit, fit_on_sample, language_report, with_language
 
 ENGLISH = "the cat and the dog were sitting with their friends when something strange happened there "
 GERMAN = "der hund und die katze saßen mit ihren freunden als plötzlich etwas seltsames geschah "
@@ -51,3 +52,14 @@ def test_held_out_accuracy_on_a_corpus(spark, sf001):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = [r for r in language_report(spark, sf001).collect() if r.held_out and truth[r.doc_id]]
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in rows]) > 0.95
+
+
+def test_neighbours_do_not_matter(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    model = fit_on_sample(docs)
+    texts = [r.text for r in docs.select("text").where("text is not null").orderBy("doc_id").collect()]
+    texts = texts[:40] + [" ".join(t.split()[:2]) for t in texts]
+    together = [c.to_pylist() for c in _main_language(pa.array(texts), model)]
+    backwards = [c.to_pylist()[::-1] for c in _main_language(pa.array(texts[::-1]), model)]
+    alone = [_main_language(pa.array([t]), model) for t in texts]
+    assert together == backwards == [[a[0][0].as_py() for a in alone], [a[1][0].as_py() for a in alone]]
