@@ -71,7 +71,8 @@ class BenchmarkIndex:
     items: list[str] = field(default_factory=list)
 
     @classmethod
-    def build(cls, ids: list[str], texts: list[str | None], window: int, gram: int) -> BenchmarkIndex:
+    def build(cls, ids: list[str], texts: list[str | None], window: int, gram: int,
+              short_items: bool = True) -> BenchmarkIndex:
         found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         prints = [np.empty(0, np.uint64)]
         for block in text_blocks(pa.array(texts, pa.large_string())):
@@ -82,7 +83,7 @@ class BenchmarkIndex:
             item = np.searchsorted(words.bounds[1:], at, side="right")
             found.setdefault(window, []).append((words.hashes.grams(window)[at], item + block.first))
             sizes = np.diff(words.bounds)
-            for size in np.unique(sizes[(sizes > 0) & (sizes < window)]).tolist():
+            for size in np.unique(sizes[(sizes > 0) & (sizes < window)]).tolist() if short_items else []:
                 short = np.flatnonzero(sizes == size)
                 found.setdefault(size, []).append(
                     (words.hashes.grams(size)[words.bounds[short]], short + block.first))
@@ -130,7 +131,7 @@ def _ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, window: int, gram: int,
-                      max_bytes: int) -> Iterator[BenchmarkIndex]:
+                      max_bytes: int, short_items: bool) -> Iterator[BenchmarkIndex]:
     ids: list[str] = []
     texts: list[str | None] = []
     size = 0
@@ -141,36 +142,34 @@ def _benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, window: int
         texts.append(content)
         size += len(content)
         if size >= max_bytes:
-            yield BenchmarkIndex.build(ids, texts, window, gram)
+            yield BenchmarkIndex.build(ids, texts, window, gram, short_items)
             ids, texts, size = [], [], 0
-    yield BenchmarkIndex.build(ids, texts, window, gram)
+    yield BenchmarkIndex.build(ids, texts, window, gram, short_items)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                             item_id: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS,
-                            gram: int = GRAM_WORDS, block_bytes: int = BENCHMARK_BLOCK_BYTES) -> DataFrame:
+                            gram: int = GRAM_WORDS, block_bytes: int = BENCHMARK_BLOCK_BYTES,
+                            short_items: bool = True) -> DataFrame:
     """Per document: its words, the word positions inside benchmark passages, and the items these come from.
 
     Returns `doc_id`, `n_words` long, `hit_words` array<int> (positions, rising)
     and `items` array<string> (sorted, each once).  Null and empty texts have no
     words.  Items that are null or have a null id are left out; repeated items
-    count once.  Other columns of either table play no part.
+    count once.  Other columns of either table play no part.  An item of fewer than
+    `window` words is looked for as a whole, unless `short_items` is off.
     """
-    fields = [("n_words", T.LongType()), ("hit_words", T.ArrayType(T.IntegerType())),
-              ("items", T.ArrayType(T.StringType()))]
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = None
+    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     blocks = 0
-    for index in _benchmark_blocks(benchmark, item_id, item_text, window, gram, block_bytes):
+    for index in _benchmark_blocks(benchmark, item_id, item_text, window, gram, block_bytes, short_items):
         shared = docs.sparkSession.sparkContext.broadcast(index)
-        part = with_text_columns(source, "text", fields, lambda s=shared: lambda column: _search_column(column, s.value),
-                                 keep=["doc_id"])
-        found = part if found is None else found.unionByName(part)
+        fields = [("n_words", T.LongType()), (f"hits{blocks}", T.ArrayType(T.IntegerType())),
+                  (f"items{blocks}", T.ArrayType(T.StringType()))]
+        found = with_text_columns(found, "text", fields, lambda s=shared: lambda column: _search_column(column, s.value))
         blocks += 1
-    if blocks == 1:
-        return found
-    merged = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return found.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), merged("hit_words"), merged("items"))
+    merged = lambda name: (F.array_sort(F.array_distinct(F.concat(*[f"{name}{i}" for i in range(blocks)])))
+                           if blocks > 1 else F.col(f"{name}0"))
+    return found.select("doc_id", "n_words", merged("hits").alias("hit_words"), merged("items").alias("items"))
 
 
 def _search_column(column: pa.Array, index: BenchmarkIndex) -> list[pa.Array]:

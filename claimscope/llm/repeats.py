@@ -45,6 +45,8 @@ MOST_COMMON = 1 << 20
 _SPANS = "part int, open boolean, docs binary, starts binary, ends binary, marks binary"
 _Spans = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 _KINDS = (np.int64, np.uint32, np.uint32, np.uint32)
+# How much longer than the least length a segment is: less than that length again.
+_MORE = np.uint16
 
 
 def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
@@ -142,9 +144,9 @@ def _mark_texts(batches: Iterable[pa.RecordBatch], length: int, gram: int, parts
             text, first, last, mark, digest = _segments(block.data, block.starts[full], block.ends[full], length, gram, common)
             own = np.flatnonzero(full)[text]
             for column, values in zip(found, (ids[own + block.first], (first - block.starts[own]).astype(np.uint32),
-                                              (last - first).astype(np.uint8), mark, digest), strict=True):
+                                              (last - first).astype(_MORE), mark, digest), strict=True):
                 column.append(values)
-        docs, first, more, mark, digest = map(_joined, found, (np.int64, np.uint32, np.uint8, np.uint64, np.uint64))
+        docs, first, more, mark, digest = map(_joined, found, (np.int64, np.uint32, _MORE, np.uint64, np.uint64))
         order = np.lexsort((first, docs, digest))
         docs, first, more, mark, digest = (c[order] for c in (docs, first, more, mark, digest))
         new = np.append(True, digest[1:] != digest[:-1])[:len(digest)]
@@ -168,12 +170,12 @@ def _compare_segments(batches: Iterable[pa.RecordBatch], length: int, parts: int
         settled = batch.filter(batch.column(4).is_null())
         if settled.num_rows:
             docs, first, more = (_joined(_unpacked(settled.column(i + 1), kind), kind)
-                                 for i, kind in enumerate((np.int64, np.uint32, np.uint8)))
+                                 for i, kind in enumerate((np.int64, np.uint32, _MORE)))
             yield _spans_by_document((docs, first, first + more + np.uint32(length), np.zeros(len(docs), np.uint32)), parts, False)
         batch = batch.filter(batch.column(4).is_valid())
-        for i, kind in enumerate((np.int64, np.uint32, np.uint8, np.uint32, np.uint64)):
+        for i, kind in enumerate((np.int64, np.uint32, _MORE, np.uint32, np.uint64)):
             columns[i] += _unpacked(batch.column(i + 1), kind)
-    docs, first, more, mark, digest = map(_joined, columns, (np.int64, np.uint32, np.uint8, np.uint32, np.uint64))
+    docs, first, more, mark, digest = map(_joined, columns, (np.int64, np.uint32, _MORE, np.uint32, np.uint64))
     del columns
     order = np.lexsort((first, docs, digest, mark))
     docs, first, more, mark, digest = (c[order] for c in (docs, first, more, mark, digest))
@@ -376,8 +378,10 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
     Of equal strings the one in the document with the smallest id stays, and in
     it the first.  Ids are unique numbers.  Null texts count as empty; texts
-    shorter than `length` bytes lose nothing.
+    shorter than `length` bytes lose nothing.  `length` is at most 30,000.
     """
+    if length > 30_000:
+        raise ValueError("length is at most 30,000 bytes")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
 

@@ -15,7 +15,7 @@ def test_stages_take_effect_on_odd_rows(spark, tmp_path):
             (8, "Ünal " + words(9000), "de", "s", 1), (9, "one", "en", "s", 3)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long") \
         .write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(1, LEAK), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, LEAK), (2, None), (3, "end"), (4, LONG.split()[0])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     out = {r.doc_id: r for r in run(spark, str(tmp_path)).collect()}
     assert set(out) == {1, 7, 8, 9}
     assert out[7].text.endswith(" <EMAIL>") and out[7].n_chars == len(out[7].text)

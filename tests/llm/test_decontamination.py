@@ -61,3 +61,13 @@ def test_report_on_corpus(spark, sf0001):
     assert {k: (r.n_words, r.n_hit, r.n_items) for k, r in report.items()} == \
         {k: (n, len(hit), len(own)) for k, (n, hit, own) in expected.items()}
     assert any(r.contaminated for r in report.values())
+
+
+def test_repeated_ids_stay_apart_and_short_items_can_be_left_out(spark):
+    docs = spark.createDataFrame([(1, PASSAGE), (1, "short item"), (1, "short item")], "doc_id long, text string")
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    for block_bytes in (20, 1 << 20):
+        rows = find_benchmark_passages(docs, items, block_bytes=block_bytes).collect()
+        assert sorted((r.n_words, list(r["items"])) for r in rows) == [(2, ["3"]), (2, ["3"]), (13, ["1", "2"])]
+        rows = find_benchmark_passages(docs, items, block_bytes=block_bytes, short_items=False).collect()
+        assert sorted((r.n_words, list(r["items"])) for r in rows) == [(2, []), (2, []), (13, ["1", "2"])]

@@ -64,6 +64,8 @@ def test_equals_brute_force(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, part int").repartition(4)
     assert result(remove_repeats(docs)) == by_brute_force(rows, 100)
     assert result(remove_repeats(docs, length=30, gram=12)) == by_brute_force(rows, 30)
+    for length in (320, 800):
+        assert result(remove_repeats(docs, length=length)) == by_brute_force(rows, length)
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
