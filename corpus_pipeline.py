@@ -34,8 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.find_benchmark_passages(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    """Drop documents that hold a passage of the benchmark, at least as long as a window.
+
+    Shorter items, such as a single word, occur in clean documents too and drop none.
+    """
+    found = decontamination.find_benchmark_passages(docs, read_corpus_table(spark, data_dir, "benchmark"), short_items=False)
     return docs.join(found.where(F.size("hit_words") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
