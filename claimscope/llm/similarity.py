@@ -200,7 +200,11 @@ def _shingle_column(column: pa.Array, words: int) -> list[pa.Array]:
 
 
 def _index(batches: Iterable[pa.RecordBatch], words: int, similarity: float, parts: int) -> Iterator[pa.RecordBatch]:
-    """Index entries of a batch's texts, packed into one row per part of the index."""
+    """Index entries of a batch's texts, packed into one row per part of the index.
+
+    A part and four more bytes stand for an entry: entries that then agree by chance
+    bring sets together that are compared in vain.
+    """
     for batch in batches:
         for block in text_blocks(batch.column(0), 8 << 20):
             entries, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
@@ -213,6 +217,7 @@ def _index(batches: Iterable[pa.RecordBatch], words: int, similarity: float, par
                 names.append(sets.identities()[owner])
             found, name = np.concatenate(entries), np.concatenate(names)
             part = (found % np.uint64(parts)).astype(np.int64)
+            found = (found >> np.uint64(32)).astype(np.uint32)
             order = np.lexsort((name, found, part))
             found, name, part = found[order], name[order], part[order]
             once = np.ones(len(found), bool)
@@ -232,12 +237,12 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, entries, names in zip(*(c.to_pylist() for c in batch.columns)):
             own = held.setdefault(part, ([], []))
-            own[0].append(np.frombuffer(entries, np.uint64))
+            own[0].append(np.frombuffer(entries, np.uint32))
             own[1].append(np.frombuffer(names, np.int64))
     # Sorting needs several times the memory of what is sorted: one part at a time.
     for part in list(held):
         entries, names = map(np.concatenate, held.pop(part))
-        yield from _meet_part(entries, names)
+        yield from _meet_part(entries.astype(np.uint64) + np.uint64(part + 1 << 32), names)
 
 
 def _meet_part(entry: np.ndarray, name: np.ndarray) -> Iterator[pa.RecordBatch]:
