@@ -9,6 +9,7 @@ adaptive execution measures it small.
 """
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,8 @@ from claimscope.constants import (
 )
 from claimscope.functions import is_unknown_key
 from claimscope.operators.skew import join_spread
-from claimscope.operators.windows import first_per_key
-from claimscope.sources.feeds import feed_rank, with_claims
+from claimscope.operators.windows import first_per_key, first_positions, rows_at
+from claimscope.sources.feeds import feed_position, with_claims
 
 
 @dataclass(frozen=True)
@@ -99,40 +100,42 @@ def flag_origin_error(claims: DataFrame,
 
 
 def rule_hits(claims: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame:
-    """Every (line, reason) hit of all rules in one pass over the claims.
+    """Every hit of all rules as (order_id, reason, position) in one pass over the claims.
 
-    The two group verdicts are attached with left joins on their own keys
-    (one row per key, so lines never multiply); each line then explodes into
-    one row per reason it triggers.  Only lines at or above the repeat
-    threshold take part in the (customer, quantity) join.
+    The text rule is settled while scanning, so descriptions go no further.  The
+    two group verdicts are attached with left joins on their own keys (one row
+    per key, so lines never multiply); each line then explodes into one row per
+    reason it triggers.  Only lines at or above the repeat threshold take part in
+    the (customer, quantity) join.
     """
-    lines = rule_input(claims)
+    origin = origin_error_match(rules.origin_patterns) if rules.origin_error else F.lit(False)
+    lines = rule_input(claims).select("order_id", "customer", "courier", "quantity", feed_position().alias("position"),
+                                      origin.alias("_origin"))
     pairs = repeated_pairs(lines, rules.repeated_min).withColumn("_repeat", F.lit(True))
     fanout = fanout_couriers(lines, rules.fanout_max_customers).withColumn("_fanout", F.lit(True))
     high = join_spread(lines.where(F.col("quantity") >= rules.repeated_min), pairs, ["customer", "quantity"],
-                       ["line_id"], "left")
+                       ["position"], "left")
     low = lines.where(~(F.col("quantity") >= rules.repeated_min)).withColumn(
         "_repeat", F.lit(None).cast("boolean"))
-    flagged = join_spread(high.unionByName(low), fanout, ["courier"], ["line_id"], "left")
+    flagged = join_spread(high.unionByName(low), fanout, ["courier"], ["position"], "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("quantity") >= rules.high_volume_min, F.lit(REASON_HIGH_VOLUME)),
         F.when(F.col("_repeat"), F.lit(REASON_REPEATED)),
         F.when(F.col("_fanout"), F.lit(REASON_FANOUT)),
-        *([F.when(origin_error_match(rules.origin_patterns), F.lit(REASON_ORIGIN_ERROR))]
-          if rules.origin_error else [])))
-    return _hits(flagged.withColumn("_reason", F.explode(reasons)), F.col("_reason"))
+        F.when(F.col("_origin"), F.lit(REASON_ORIGIN_ERROR))))
+    return flagged.select("order_id", F.explode(reasons).alias("reason"), "position")
 
 
-def fraud_alerts(claims: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame:
+def fraud_alerts(claims: DataFrame, rules: RuleSet = RuleSet(), columns: Sequence[str] = ALERT_COLUMNS) -> DataFrame:
     """All rule hits, keeping the first line (feed order) per (order, reason).
 
-    All unknown orders collapse to one row per reason.  The keep-first step
-    is a min-by aggregate that combines map-side, so the unknown order key
-    never gathers its lines in one task.
+    All unknown orders collapse to one row per reason.  Alerts are found among
+    orders, reasons and line positions; only then are the wanted `columns` fetched,
+    for the lines of alerts alone.
     """
-    hits = rule_hits(claims, rules)
-    return first_per_key(hits, ["order_id", "reason"], [feed_rank(), F.col("line_id")]) \
-        .select(*ALERT_COLUMNS)
+    found = first_positions(rule_hits(claims, rules), ["order_id", "reason"], "position").select("reason", "position")
+    wanted = [c for c in columns if c != "reason"]
+    return rows_at(claims.select(feed_position().alias("position"), *wanted), found, "position").select(*columns)
 
 
 def alert_summary(alerts: DataFrame) -> DataFrame:
@@ -143,8 +146,7 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
 
 def first_line_per_order(claims: DataFrame) -> DataFrame:
     """One line per order_id: the first in feed order (damage first, then line_id)."""
-    return first_per_key(claims, ["order_id"], [feed_rank(), F.col("line_id")]) \
-        .select(*CLAIM_COLUMNS)
+    return first_per_key(claims, ["order_id"], feed_position()).select(*CLAIM_COLUMNS)
 
 
 _INPUT = "SELECT * FROM claims WHERE NOT (upper(customer) IN ('NÃO IDENTIFICADO', 'NAN', ''))"

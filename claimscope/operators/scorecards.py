@@ -51,7 +51,7 @@ def courier_scorecard(claims: DataFrame, rules: RuleSet = RuleSet()) -> DataFram
     base = _base(claims, "courier", with_branch=True)
     customers = _distinct_count(claims, "courier", "customer", "customers")
     classes = abc_classes(claims).select("courier", "class")
-    alerts = fraud_alerts(claims, rules).groupBy("courier").agg(F.count(F.lit(1)).alias("alerts"))
+    alerts = fraud_alerts(claims, rules, ("courier",)).groupBy("courier").agg(F.count(F.lit(1)).alias("alerts"))
     return (base.join(customers, "courier").join(classes, "courier")
             .join(alerts, "courier", "left")
             .select("courier", "lines", "damaged", "missing", "items", "periods", "customers",
@@ -62,7 +62,7 @@ def customer_scorecard(claims: DataFrame, rules: RuleSet = RuleSet()) -> DataFra
     """Per customer: lines, damaged, missing, items, periods, couriers and alerts."""
     base = _base(claims, "customer", with_branch=False)
     couriers = _distinct_count(claims, "customer", "courier", "couriers")
-    alerts = fraud_alerts(claims, rules).groupBy("customer").agg(F.count(F.lit(1)).alias("alerts"))
+    alerts = fraud_alerts(claims, rules, ("customer",)).groupBy("customer").agg(F.count(F.lit(1)).alias("alerts"))
     return (base.join(couriers, "customer").join(alerts, "customer", "left")
             .select("customer", "lines", "damaged", "missing", "items", "periods", "couriers",
                     F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts")))

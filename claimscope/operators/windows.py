@@ -4,9 +4,9 @@
   task: rows are range-partitioned on the sort keys, each partition sums
   locally, and only one row per partition (a bounded, broadcast table)
   carries the offsets.
-* `first_per_key` keeps the first row of each key by an ordering using a
-  `min(struct)` aggregate, which combines map-side, so a key holding a third
-  of all rows still leaves each map task as a single row.
+* `first_per_key` keeps the first row of each key in two steps: the least
+  position of each key, combined map-side, so a key holding a third of all rows
+  leaves each map task as a single row; then the rows at these positions.
 """
 from __future__ import annotations
 
@@ -58,14 +58,29 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str,
     return out
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the row that sorts first by `order` (ties: any equal row)."""
-    rest = [c for c in df.columns if c not in keys]
-    ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                       *[F.col(c) for c in rest])
-    return (df.groupBy(*keys).agg(F.min(ordered).alias("_first"))
-            .select(*[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in rest])
-            .select(*df.columns))
+def first_positions(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The least `position` (a number) of every key: a hash aggregate over keys and numbers alone."""
+    return df.groupBy(*keys).agg(F.min(position).alias(position))
+
+
+def rows_at(df: DataFrame, places: DataFrame, position: str) -> DataFrame:
+    """The rows of `df` at some positions, each with the other columns of `places`.
+
+    Rows of one position are copies of each other, and one of them is kept.  The
+    places are the side that is held in memory, so the rows of `df` are never sorted.
+    """
+    return df.join(places.hint("shuffle_hash"), position).distinct()
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+    """One row per key: the one with the least `position`, a number that only copies of a row share.
+
+    The winners are found among keys and numbers, and their other columns are fetched
+    afterwards: wide rows take no part in the choice.
+    """
+    placed = df.withColumn("_position", position)
+    winners = first_positions(placed, keys, "_position").select("_position")
+    return rows_at(placed, winners, "_position").select(*df.columns)
 
 
 def modal_value(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:

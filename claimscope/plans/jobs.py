@@ -36,8 +36,9 @@ from claimscope.streaming import merges
 from claimscope.streaming import tables as merges_tables
 
 
-def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return claims_table(spark, data_dir)
+def _claims(spark: SparkSession, data_dir: str, spec: filters.FilterSpec | None = None) -> DataFrame:
+    """The claims, without months that a selection's days leave out."""
+    return claims_table(spark, data_dir, days=(spec.start_date, spec.end_date) if spec else (None, None))
 
 
 def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def filter_quantity_cap(spark: SparkSession, data_dir: str, cap: float | None =
 def filter_date_range(spark: SparkSession, data_dir: str, start_date: dt.date | None = EXAMPLE_START,
                       end_date: dt.date | None = EXAMPLE_END) -> DataFrame:
     """Claim lines within an inclusive range of whole days (all lines if an end is None)."""
-    return filters.filter_date_range(_claims(spark, data_dir), start_date, end_date)
+    return filters.filter_date_range(claims_table(spark, data_dir, days=(start_date, end_date)), start_date, end_date)
 
 
 def filter_equals(spark: SparkSession, data_dir: str, courier: str | None = None,
@@ -211,7 +212,7 @@ FILTER_CHANNELS_SQL = with_claims(
 
 def apply_filters(spark: SparkSession, data_dir: str, spec: filters.FilterSpec | None = None) -> DataFrame:
     """Claim lines passing the sidebar selection (all lines with no selection)."""
-    return filters.apply_filters(_claims(spark, data_dir), spec)
+    return filters.apply_filters(_claims(spark, data_dir, spec), spec)
 
 
 def drop_unknown(spark: SparkSession, data_dir: str, key: str = "courier", strict: bool = True) -> DataFrame:
@@ -263,12 +264,12 @@ def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of fraud alerts and their items."""
-    return audit.alert_summary(audit.fraud_alerts(_claims(spark, data_dir)))
+    return audit.alert_summary(audit.fraud_alerts(_claims(spark, data_dir), columns=("quantity",)))
 
 
 def fraud_ring_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of couriers and customers linked by fraud alerts."""
-    return graph.alert_components(audit.fraud_alerts(_claims(spark, data_dir)))
+    return graph.alert_components(audit.fraud_alerts(_claims(spark, data_dir), columns=("courier", "customer")))
 
 
 # --------------------------------------------------------------- geography ---
@@ -515,7 +516,7 @@ def followup_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def reimbursement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments whose order has no claim, is paid more than once or carries fraud alerts."""
     claims = _claims(spark, data_dir)
-    return cases.reimbursement_audit(claims, audit.fraud_alerts(claims), read_table(spark, data_dir, "followups"))
+    return cases.reimbursement_audit(claims, audit.fraud_alerts(claims, columns=("order_id", "reason")), read_table(spark, data_dir, "followups"))
 
 
 def recover_unknown_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -550,7 +551,7 @@ def route_claim_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_action_plan(spark: SparkSession, data_dir: str, k: int = 5,
                        spec: filters.FilterSpec | None = None) -> DataFrame:
     """The k worst branches of the selected claims, each with what to tackle first."""
-    return service.branch_action_plan(filters.apply_filters(_claims(spark, data_dir), spec), k)
+    return service.branch_action_plan(filters.apply_filters(_claims(spark, data_dir, spec), spec), k)
 
 
 def access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -582,38 +583,38 @@ def _run(spark: SparkSession, job: str, dossier: dossiers.Dossier) -> DataFrame:
 
 def overview_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Overview tab: KPIs plus rankings, kind split, detail and report."""
-    claims = _claims(spark, data_dir)
+    claims = _claims(spark, data_dir, spec)
     return _run(spark, "overview_dossier", dossiers.overview_dossier(claims, spec))
 
 
 def damage_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Damage tab."""
-    claims = _claims(spark, data_dir)
+    claims = _claims(spark, data_dir, spec)
     return _run(spark, "damage_dossier", dossiers.damage_dossier(claims, spec, damage_detail(spark, data_dir, spec)))
 
 
 def shortage_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Shortage tab."""
-    claims = _claims(spark, data_dir)
+    claims = _claims(spark, data_dir, spec)
     return _run(spark, "shortage_dossier", dossiers.shortage_dossier(claims, spec))
 
 
 def abc_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """ABC tab."""
-    claims = _claims(spark, data_dir)
+    claims = _claims(spark, data_dir, spec)
     return _run(spark, "abc_dossier", dossiers.abc_dossier(claims, spec))
 
 
 def courier_recurrence_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Courier recurrence tab."""
-    claims = _claims(spark, data_dir)
+    claims = _claims(spark, data_dir, spec)
     return _run(spark, "courier_recurrence_dossier",
                 dossiers.recurrence_dossier(claims, spec, "courier"))
 
 
 def customer_recurrence_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Customer recurrence tab."""
-    claims = _claims(spark, data_dir)
+    claims = _claims(spark, data_dir, spec)
     return _run(spark, "customer_recurrence_dossier",
                 dossiers.recurrence_dossier(claims, spec, "customer"))
 
@@ -633,13 +634,13 @@ def followup_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Fraud tab: writes the alert list and its summary."""
-    claims = _claims(spark, data_dir)
+    claims = _claims(spark, data_dir, spec)
     return _run(spark, "fraud_dossier", dossiers.fraud_dossier(claims, spec))
 
 
 def trend_dossier(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
     """Trends tab."""
-    claims = _claims(spark, data_dir)
+    claims = _claims(spark, data_dir, spec)
     return _run(spark, "trend_dossier", dossiers.trend_dossier(claims, spec))
 
 
@@ -651,6 +652,14 @@ def _month_batches(df: DataFrame, ts: str) -> list[str]:
             .orderBy("m").collect()]
 
 
+def _in_month(df: DataFrame, ts: str, month: str) -> DataFrame:
+    """Rows whose `ts` lies in a month, by a range that Parquet readers can test on statistics."""
+    first = dt.date.fromisoformat(f"{month}-01")
+    after = (first + dt.timedelta(days=31)).replace(day=1)
+    bound = lambda day: F.lit(str(day)).cast(df.schema[ts].dataType)
+    return df.where((F.col(ts) >= bound(first)) & (F.col(ts) < bound(after)))
+
+
 def upsert_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both feeds, one export month at a time, into a new claims table
     keyed by (kind, line_id); the first month is merged twice to show that a
@@ -660,7 +669,7 @@ def upsert_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
              (_load_shortage, normalize_headers(read_table(spark, data_dir, "shortage_claims")))]
     months = sorted(set().union(*[_month_batches(raw, "exported_at") for _, raw in feeds]))
     for month in months + months[:1]:
-        d, s = (conform(raw.where(F.date_format("exported_at", "yyyy-MM") == month))
+        d, s = (conform(_in_month(raw, "exported_at", month))
                 for conform, raw in feeds)
         merges.upsert_claim_lines(spark, table, unify_claims(d, s))
     return merges_tables.read_insert_only(spark, table, _claims_schema(spark))
@@ -677,5 +686,5 @@ def access_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "access_log")
     months = _month_batches(log, "received_at")
     for month in months + months[:1]:
-        merges.merge_access_batch(spark, state, log.where(F.date_format("received_at", "yyyy-MM") == month))
+        merges.merge_access_batch(spark, state, _in_month(log, "received_at", month))
     return merges.access_counter(spark, state)

@@ -2,17 +2,19 @@
 
 Conforming the raw feeds parses every text field of every line; analytics
 should not repeat that work.  `claims_table` writes the conformed claims once
-per version of the raw inputs and the cleaning rules, partitioned by kind, and every claim job reads
-that table: Parquet column pruning, `kind` partition pruning and pushed
-filters (date ranges skip row groups, as lines are stored in claim-time
-order within each task's file) then apply.  A change to any raw input file gives a new version.
+per version of the raw inputs and the cleaning rules, in a folder for every kind and
+claim month, and every claim job reads that table: Parquet column pruning, pruning of
+kinds and months, and pushed filters (date ranges skip row groups, as lines are stored
+in claim-time order within each file) then apply.  A change to any raw input file gives a new version.
 """
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope import constants
@@ -27,6 +29,9 @@ from claimscope.sources.tables import read_table, table_path
 FEEDS = ("damage_claims", "shortage_claims")
 RULES = (constants, dates, numbers, text, feeds, geography)
 
+# The stored claims' folders: a kind, then a month such as 2026-03 (none for undated lines).
+CLAIM_FOLDERS = ("kind", "claim_month")
+
 # Stored layouts, given to the reader so no job is spent inferring them.
 CLAIMS_SCHEMA = T.StructType([
     T.StructField(name, T.LongType() if name == "line_id" else
@@ -54,20 +59,31 @@ def build_claims(spark: SparkSession, data_dir: str,
 
 
 def claims_table(spark: SparkSession, data_dir: str,
-                 shortage_company: str = DEFAULT_SHORTAGE_COMPANY) -> DataFrame:
-    """The claims of a data folder, written once per version of its raw feeds."""
+                 shortage_company: str = DEFAULT_SHORTAGE_COMPANY,
+                 days: tuple[dt.date | None, dt.date | None] = (None, None)) -> DataFrame:
+    """The claims of a data folder, written once per version of its raw feeds.
+
+    With a first and a last day, only the months between them are read; lines of
+    these months outside the days remain.
+    """
     version = "-".join([fingerprint(spark, [table_path(data_dir, f) for f in FEEDS]), rules_version(),
-                        hashlib.sha256(shortage_company.encode()).hexdigest()[:20]])
+                        hashlib.sha256(shortage_company.encode()).hexdigest()[:20], *CLAIM_FOLDERS])
     folder = f"{output_root(spark)}/claims/{version}"
     path = latest_complete(spark, folder)
     if path is None:
         path = f"{folder}/{run_id()}"
-        # Sorting each task's lines by claim time keeps Parquet row-group
-        # statistics tight, so date-range filters skip most row groups.
+        # Rebalancing gathers each month in few large files and splits months that are
+        # too large for one; sorting keeps the statistics of their row groups tight.
         (build_claims(spark, data_dir, shortage_company)
-         .sortWithinPartitions("kind", "occurred_at")
-         .write.partitionBy("kind").parquet(path))
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(path).select(*CLAIM_COLUMNS)
+         .withColumn("claim_month", F.date_format("occurred_at", "yyyy-MM"))
+         .hint("rebalance", *CLAIM_FOLDERS)
+         .sortWithinPartitions(*CLAIM_FOLDERS, "occurred_at")
+         .write.partitionBy(*CLAIM_FOLDERS).parquet(path))
+    claims = spark.read.schema(T.StructType([*CLAIMS_SCHEMA, T.StructField("claim_month", T.StringType())])).parquet(path)
+    first, last = days
+    if first and last:
+        claims = claims.where(F.col("claim_month").between(f"{first:%Y-%m}", f"{last:%Y-%m}"))
+    return claims.select(*CLAIM_COLUMNS)
 
 
 def routes_table(spark: SparkSession, data_dir: str) -> DataFrame:

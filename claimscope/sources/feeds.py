@@ -205,6 +205,11 @@ def feed_rank(kind: Column | str = "kind") -> Column:
     return F.when(k == DAMAGE, F.lit(0)).otherwise(F.lit(1))
 
 
+def feed_position() -> Column:
+    """Feed order as one number: damage lines by line_id, then shortage lines by line_id."""
+    return F.col("line_id") + F.when(feed_rank() == 0, F.lit(0)).otherwise(F.lit(1 << 62))
+
+
 def feed_order() -> list[Column]:
     """Sort keys of feed order: damage before shortage, then line_id."""
     return [feed_rank(), F.col("line_id")]

@@ -37,11 +37,14 @@ def test_cumulative_share_matches_brute_force(spark, rows, parts):
 @given(st.lists(st.tuples(names, st.integers(0, 1), st.integers(0, 30), st.text(max_size=3)), min_size=1, max_size=40))
 def test_first_per_key_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "k string, r int, line long, v string").repartition(3)
-    got = {r.k: (r.r, r.line) for r in first_per_key(df, ["k"], [F.col("r"), F.col("line")]).collect()}
+    # Rows of equal position are copies of each other.
+    df = df.withColumn("v", F.concat("k", F.col("line").cast("string")))
+    found = first_per_key(df, ["k"], F.col("r") * 1000 + F.col("line")).collect()
     want: dict[str, tuple] = {}
     for k, r, line, _ in rows:
         want[k] = min(want.get(k, (r, line)), (r, line))
-    assert got == want
+    assert {r.k: (r.r, r.line) for r in found} == want and len(found) == len(want)
+    assert all(r.v == r.k + str(r.line) for r in found)
 
 
 @SETTINGS
