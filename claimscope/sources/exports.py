@@ -23,8 +23,6 @@ from claimscope.sources.tables import RAW_SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
 
-# Fields of a line that are read; exports have about twenty.
-MOST_FIELDS = 64
 # A line's number is its file's number times this, plus its row in the file.
 ROWS_PER_FILE = 1 << 32
 
@@ -73,6 +71,14 @@ def _file_name(path: Column, column: str) -> Column:
     return F.when(folder != "", _decoded(folder)).otherwise(F.regexp_extract(_decoded(path), "[^/]+$", 0))
 
 
+def _most_fields(spark: SparkSession, folder: str, header: tuple[str, ...]) -> int:
+    """The number of fields in the widest header line of a folder's exports."""
+    line = F.lower("value")
+    is_header = reduce(lambda a, b: a & b, [line.contains(name) for name in header])
+    headers = spark.read.text(folder, recursiveFileLookup=True).where(is_header)
+    return headers.agg(F.max(F.size(F.split("value", ";")))).first()[0] or 1
+
+
 def land_export(spark: SparkSession, exports_dir: str, export: Export, landing_dir: str) -> bool:
     """Write the landing table of one kind of export, found in the sub-folder of the table's name.
 
@@ -82,10 +88,11 @@ def land_export(spark: SparkSession, exports_dir: str, export: Export, landing_d
     export of this kind and is left out.  Returns False, with a warning, if the
     folder is missing.
     """
-    fields = [f"_c{i}" for i in range(MOST_FIELDS)]
+    folder = f"{exports_dir.rstrip('/')}/{export.table}"
     try:
+        fields = [f"_c{i}" for i in range(_most_fields(spark, folder, export.header))]
         raw = (spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in fields]))
-               .csv(f"{exports_dir.rstrip('/')}/{export.table}", sep=";", encoding="ISO-8859-1", quote='"', escape='"',
+               .csv(folder, sep=";", encoding="ISO-8859-1", quote='"', escape='"',
                     multiLine=True, recursiveFileLookup=True))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

@@ -56,3 +56,12 @@ def test_other_jobs_start_from_landed_exports(spark):
 
 def test_no_exports_at_all_give_no_lines(spark):
     assert jobs.import_exports(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")).count() == 0
+
+
+def test_wide_exports_lose_no_column(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    extra = [f"extra{i}" for i in range(90)]
+    _write(folder, "damage_claims", "wide.csv", ";".join(["data", *extra, "filial", "qtd_reclamada", "pedido"]) + "\n"
+           + ";".join(["2026-03-04", *["x"] * 90, "Sul", "7", "900"]) + "\n")
+    found = [(r.branch, r.quantity, r.order_id) for r in jobs.import_exports(spark, folder).collect()]
+    assert found == [("Sul", 7.0, "900")]
