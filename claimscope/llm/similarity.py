@@ -41,8 +41,8 @@ SIMILARITY = 0.8
 # Groups up to this size are compared pair by pair; larger ones with their first member first.
 SMALL_GROUP = 8
 TILE_ROWS = 2048
-# Parts of the index per shuffle partition: a task holds a few parts and sorts them one by one.
-INDEX_PARTS = 4
+# A task sorts its parts of the index in so many slices, one by one.
+SLICES = 4
 CELLS = 256
 SHORT_ENTRY_COST = 20.0
 HASHES = 8
@@ -175,10 +175,11 @@ class ShingleSets:
         return entries, owners, weak
 
     def cells(self) -> np.ndarray:
-        """Shingles counted by hash into CELLS cells: alike sets have alike counts."""
+        """Shingles counted by hash into CELLS cells, modulo 16 and two to a byte: alike sets have alike counts."""
         sizes = np.diff(self.bounds)
         place = np.repeat(np.arange(len(sizes)) * CELLS, sizes) + (self.shingles >> np.uint64(56)).astype(np.int64)
-        return np.minimum(np.bincount(place, minlength=len(sizes) * CELLS), 255).astype(np.uint8).reshape(-1, CELLS)
+        counts = (np.bincount(place, minlength=len(sizes) * CELLS) & 15).astype(np.uint8).reshape(-1, CELLS)
+        return counts[:, ::2] | counts[:, 1::2] << 4
 
 
 def _set_columns(column: pa.Array, words: int) -> list[pa.Array]:
@@ -202,6 +203,7 @@ def _shingle_column(column: pa.Array, words: int) -> list[pa.Array]:
 def _index(batches: Iterable[pa.RecordBatch], words: int, similarity: float, parts: int) -> Iterator[pa.RecordBatch]:
     """Index entries of a batch's texts, packed into one row per part of the index.
 
+    A row lists each of its sets once, with the number of its entries, and then the entries.
     A part and four more bytes stand for an entry: entries that then agree by chance
     bring sets together that are compared in vain.
     """
@@ -218,31 +220,41 @@ def _index(batches: Iterable[pa.RecordBatch], words: int, similarity: float, par
             found, name = np.concatenate(entries), np.concatenate(names)
             part = (found % np.uint64(parts)).astype(np.int64)
             found = (found >> np.uint64(32)).astype(np.uint32)
-            order = np.lexsort((name, found, part))
+            order = np.lexsort((found, name, part))
             found, name, part = found[order], name[order], part[order]
-            once = np.ones(len(found), bool)
-            once[1:] = (found[1:] != found[:-1]) | (name[1:] != name[:-1])
-            found, name, part = found[once], name[once], part[once]
+            new_set = np.append(True, (name[1:] != name[:-1]) | (part[1:] != part[:-1]))[:len(found)]
+            once = new_set | np.append(True, found[1:] != found[:-1])[:len(found)]
+            found, name, part, new_set = found[once], name[once], part[once], new_set[once]
+            first = np.flatnonzero(new_set)
+            held = np.diff(np.append(first, len(found))).astype(np.uint32)
             cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+            set_cuts = np.searchsorted(first, cuts)
+            name = name[first]
             yield pa.RecordBatch.from_arrays([
                 pa.array(part[cuts[:-1]].astype(np.int32)),
                 pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                pa.array([name[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                names=["part", "entries", "sets"])
+                pa.array([name[a:b].tobytes() for a, b in zip(set_cuts, set_cuts[1:])], pa.binary()),
+                pa.array([held[a:b].tobytes() for a, b in zip(set_cuts, set_cuts[1:])], pa.binary())],
+                names=["part", "entries", "sets", "held"])
 
 
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets that share an index entry; members of large groups are listed as (entry, set) besides."""
-    held: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
+    parts: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
     for batch in batches:
-        for part, entries, names in zip(*(c.to_pylist() for c in batch.columns)):
-            own = held.setdefault(part, ([], []))
-            own[0].append(np.frombuffer(entries, np.uint32))
-            own[1].append(np.frombuffer(names, np.int64))
-    # Sorting needs several times the memory of what is sorted: one part at a time.
-    for part in list(held):
-        entries, names = map(np.concatenate, held.pop(part))
-        yield from _meet_part(entries.astype(np.uint64) + np.uint64(part + 1 << 32), names)
+        for part, entries, names, held in zip(*(c.to_pylist() for c in batch.columns)):
+            parts.setdefault(part, []).append(
+                (np.frombuffer(entries, np.uint32), np.frombuffer(names, np.int64), np.frombuffer(held, np.uint32)))
+    # Sorting needs several times the memory of what is sorted: one slice of a part at a time.
+    for part in list(parts):
+        rows = parts.pop(part)
+        for piece in range(SLICES):
+            entry, name = [], []
+            for entries, names, held in rows:
+                own = entries % SLICES == piece
+                entry.append(entries[own])
+                name.append(np.repeat(names, held)[own])
+            yield from _meet_part(np.concatenate(entry).astype(np.uint64) + np.uint64(part + 1 << 32), np.concatenate(name))
 
 
 def _meet_part(entry: np.ndarray, name: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -276,12 +288,17 @@ def _meet_part(entry: np.ndarray, name: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _cell_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS // 2)
+    return np.concatenate([packed & 15, packed >> 4], axis=1).astype(np.int8)
 
 
 def _may_be_alike(one: np.ndarray, two: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether cell counts leave room for enough shared shingles: they differ by no more than the sets do."""
-    gap = np.abs(one - two).sum(axis=1, dtype=np.int64)
+    """Whether cell counts leave room for enough shared shingles: they differ by no more than the sets do.
+
+    Of counts modulo 16, the shorter way round is the least difference that they can stand for.
+    """
+    gap = np.abs(one - two)
+    gap = np.minimum(gap, 16 - gap).sum(axis=1, dtype=np.int64)
     return gap <= sizes * (1 - similarity) / (1 + similarity) + 1e-9
 
 
@@ -344,10 +361,9 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
                              lambda: lambda column: _set_columns(column, words), keep=["doc_id"]).transform(checkpointed)
     nodes = sets.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("cells").alias("cells")).transform(checkpointed)
-    index_parts = INDEX_PARTS * parts
-    met = (source.select("text").mapInArrow(lambda b: _index(b, words, similarity, index_parts),
-                                            "part int, entries binary, sets binary")
-           .repartition(index_parts, "part").mapInArrow(_meet, "entry long, one long, two long").transform(checkpointed))
+    met = (source.select("text").mapInArrow(lambda b: _index(b, words, similarity, parts),
+                                            "part int, entries binary, sets binary, held binary")
+           .repartition(parts, "part").mapInArrow(_meet, "entry long, one long, two long").transform(checkpointed))
     known = lambda name: nodes.select(F.col("set").alias(name), F.col("node").alias(f"{name}_node"),
                                       F.col("size").alias(f"{name}_size"), F.col("cells").alias(f"{name}_cells"))
     pairs = (met.where("entry = 0").select("one", "two").distinct().join(known("one"), "one").join(known("two"), "two")
