@@ -143,3 +143,13 @@ def lower_ascii() -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
     return table
+
+
+def pack_rising(values: np.ndarray) -> bytes:
+    """Rising 32-bit numbers as steps, all first bytes first: the upper bytes of small steps compress well."""
+    return np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_rising(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)
+    return np.cumsum(steps, dtype=np.uint32)

@@ -21,7 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.llm.bytescan import Block, SpanHash, lower_ascii, mix, text_blocks, utf8_column, word_spans
+from claimscope.llm.bytescan import (
+    Block, SpanHash, lower_ascii, mix, pack_rising, text_blocks, unpack_rising, utf8_column, word_spans,
+)
 from claimscope.llm.columns import read_corpus_table
 from claimscope.operators.checkpoints import checkpointed
 
@@ -31,8 +33,8 @@ COVERED_PERCENT = 50
 TOP_PHRASES = 2000
 SCALE = 1_000_000
 NO_LANGUAGE = "und"
-# The filter of frequent phrases: 8 MB, whatever the corpus.  A fuller filter only shortens fewer windows.
-FILTER_BITS = 1 << 26
+# The filter of frequent phrases: 16 MB, whatever the corpus.  A fuller filter only shortens fewer windows.
+FILTER_BITS = 1 << 27
 
 BLOCK_BYTES = 1 << 21
 # Hashes that a task gathers before it sends them off.
@@ -101,7 +103,7 @@ def _packed(hashes: list[np.ndarray], counts: list[np.ndarray], parts: int) -> p
     short, count, part = (own[order] >> np.uint64(32)).astype(np.uint32), count[order], part[order]
     cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
     return pa.RecordBatch.from_arrays([
-        pa.array(part[cuts[:-1]]), pa.array([short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        pa.array(part[cuts[:-1]]), pa.array([pack_rising(short[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
         pa.array([count[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["part", "hashes", "counts"])
 
 
@@ -136,13 +138,12 @@ def _mark_frequent(batches: Iterable[pa.RecordBatch], least_count: int, slots: i
     for batch in batches:
         for part, hashes, counts in zip(*(c.to_pylist() for c in batch.columns)):
             own = held.setdefault(part, ([], []))
-            own[0].append(np.frombuffer(hashes, np.uint32))
+            own[0].append(unpack_rising(hashes))
             own[1].append(np.frombuffer(counts, np.uint32))
     for part in list(held):
         short, count = _summed(*held.pop(part))
-        slot, bit = _place(short[count >= least_count], part, slots)
-        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array((np.uint64(1) << bit).view(np.int64))],
-                                         names=["slot", "bits"])
+        slot, bits = _place(short[count >= least_count], part, slots)
+        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(bits.view(np.int64))], names=["slot", "bits"])
 
 
 def _count_windows(batches: Iterable[pa.RecordBatch], longest: int, frequent: _Filter) -> Iterator[pa.RecordBatch]:
@@ -175,20 +176,21 @@ def _window_columns(longest: int) -> list[str]:
 
 @dataclass(frozen=True)
 class _Filter:
-    """The frequent phrases, as bits in 64-bit slots."""
+    """The frequent phrases, as two bits each in 64-bit slots."""
 
     slots: np.ndarray
     parts: int
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        slot, bit = _place((hashes >> np.uint64(32)).astype(np.uint32), hashes % np.uint64(self.parts), len(self.slots))
-        return (self.slots[slot] >> bit & np.uint64(1)).astype(bool)
+        slot, bits = _place((hashes >> np.uint64(32)).astype(np.uint32), hashes % np.uint64(self.parts), len(self.slots))
+        return self.slots[slot] & bits == bits
 
 
 def _place(short: np.ndarray, part: np.ndarray | int, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slot and bit of hashes, given their part and their upper half."""
+    """Slot and bits of hashes, given their part and their upper half."""
     code = mix(short.astype(np.uint64) << np.uint64(32) ^ np.asarray(part, np.uint64))
-    return (code >> np.uint64(6)) % np.uint64(slots), code & np.uint64(63)
+    one, low = np.uint64(1), np.uint64(63)
+    return (code >> np.uint64(12)) % np.uint64(slots), one << (code & low) | one << (code >> np.uint64(6) & low)
 
 
 def _frequent_phrases(texts: DataFrame, longest: int, least_count: int, bits: int) -> _Filter:
