@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -146,8 +147,13 @@ def _mark_frequent(batches: Iterable[pa.RecordBatch], least_count: int, slots: i
         yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(bits.view(np.int64))], names=["slot", "bits"])
 
 
-def _count_windows(batches: Iterable[pa.RecordBatch], longest: int, frequent: _Filter) -> Iterator[pa.RecordBatch]:
-    """Windows, padded from where they are rare, with their number in a block of texts."""
+def _count_windows(batches: Iterable[pa.RecordBatch], longest: int, frequent: _Filter, parts: int) -> Iterator[pa.RecordBatch]:
+    """Windows, padded from where they are rare, with their number in a block of texts.
+
+    A row holds all windows of a language in one part, in order and a line each: neighbours
+    share their first words and compress well.  Windows with equal first words, but for
+    the last one, are in one part.
+    """
     columns = _window_columns(longest)
     for batch in batches:
         languages, seeds = _languages(batch.column(0))
@@ -155,19 +161,47 @@ def _count_windows(batches: Iterable[pa.RecordBatch], longest: int, frequent: _F
             words = _Words.of(block, seeds, longest)
             if not len(words.code):
                 continue
-            window, inside = [], np.ones(len(words.code), bool)
+            window, inside, beginning = [], np.ones(len(words.code), bool), seeds[words.row]
             for lead, (begins, hashes) in enumerate(words.phrases):
                 inside = inside & begins & frequent.holds(hashes)
                 later = np.append(words.code[lead:], np.full(lead, -1, words.code.dtype))[:len(inside)]
                 window.append(np.where(inside, later, -1))
-            counted = pa.table({"lang": languages.indices.to_numpy()[words.row], **dict(zip(columns, window))}).group_by(
-                ["lang", *columns], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+                if lead < max(1, longest - 1):
+                    beginning = np.where(inside, hashes, beginning)
+            part = (mix(beginning) % np.uint64(parts)).astype(np.int32)
+            counted = pa.table({"part": part, "lang": languages.indices.to_numpy()[words.row], **dict(zip(columns, window))}).group_by(
+                ["part", "lang", *columns], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
             text = words.dictionary.cast(pa.large_string()).cast(pa.string())
-            out = [languages.dictionary.take(counted["lang"].combine_chunks())]
-            for name in columns:
-                place = counted[name].to_numpy()
-                out.append(text.take(pa.array(place, mask=place < 0)))
-            yield pa.RecordBatch.from_arrays([*out, counted["count_all"].combine_chunks()], names=["lang", *columns, "n"])
+            places = [counted[name].to_numpy() for name in columns]
+            lines = pc.ascii_rtrim(pc.binary_join_element_wise(
+                *[text.take(pa.array(p, mask=p < 0)) for p in places], " ", null_handling="replace"), " ")
+            ordered = pa.table({"part": counted["part"], "lang": counted["lang"], "line": lines, "n": counted["count_all"]}).sort_by(
+                [("part", "ascending"), ("lang", "ascending"), ("line", "ascending")]).combine_chunks()
+            part, lang = ordered["part"].to_numpy(), ordered["lang"].to_numpy()
+            first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (lang[1:] != lang[:-1])))
+            cuts = np.append(first, len(part)).astype(np.int32)
+            number = ordered["n"].to_numpy().astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(part[first]), languages.dictionary.take(pa.array(lang[first])),
+                pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts), ordered["line"].combine_chunks()), "\n"),
+                pa.array([number[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                names=["part", "lang", "lines", "counts"])
+
+
+def _sum_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every different window once, with its number in all texts."""
+    held: dict[int, list[pa.RecordBatch]] = {}
+    for batch in batches:
+        for at, part in enumerate(batch.column(0).to_pylist()):
+            held.setdefault(part, []).append(batch.slice(at, 1))
+    for part in list(held):
+        rows = pa.Table.from_batches(held.pop(part))
+        lines = pc.split_pattern(rows["lines"], "\n")
+        own = pa.table({
+            "lang": rows["lang"].take(pc.list_parent_indices(lines.combine_chunks())), "line": pc.list_flatten(lines),
+            "n": np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32).astype(np.int64)})
+        yield from own.group_by(["lang", "line"], use_threads=False).aggregate([("n", "sum")]).rename_columns(
+            ["lang", "line", "n"]).to_batches(max_chunksize=50_000)
 
 
 def _window_columns(longest: int) -> list[str]:
@@ -217,10 +251,14 @@ def phrase_counts(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_phrases(texts, longest, least_count, filter_bits))
     columns = _window_columns(longest)
-    windows = texts.mapInArrow(lambda b: _count_windows(b, longest, shared.value),
-                               ", ".join(["lang string", *[f"{c} string" for c in columns], "n long"]))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal windows of all tasks meet first, so that ROLLUP expands few rows.
-    distinct = windows.groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    lines = (texts.mapInArrow(lambda b: _count_windows(b, longest, shared.value, parts),
+                              "part int, lang string, lines string, counts binary")
+             .repartition(parts, "part").mapInArrow(_sum_windows, "lang string, line string, n long"))
+    word = F.split("line", " ")
+    distinct = lines.select("lang", *[F.when(F.col("line") != "", F.get(word, F.lit(i))).alias(name)
+                                      for i, name in enumerate(columns)], "n")
     # ROLLUP drops the last columns one by one; bit i of the level is set where the i-th last column is dropped.
     summed = distinct.rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     is_phrase = [(F.col("level") == (1 << longest - size) - 1) & F.col(columns[size - 1]).isNotNull()
