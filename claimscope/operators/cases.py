@@ -26,6 +26,9 @@ SHEET_KINDS = {"danos": DAMAGE, "faltas": SHORTAGE}
 # Follow-up status of a case that was paid, lower-cased.
 PAID_STATUS = "ressarcido"
 
+# Follow-up statuses of closed cases, lower-cased: paid, denied, cancelled.
+CLOSED_STATUSES = (PAID_STATUS, "negado", "cancelado")
+
 
 def _sheet_kind() -> Column:
     kind = F.lit(None).cast("string")
@@ -94,6 +97,31 @@ def followup_resolution_time(claims: DataFrame, followups: DataFrame) -> DataFra
                     (F.col("longest") / MICROS_PER_DAY).alias("longest_days")))
 
 
+def followup_worklist(claims: DataFrame, followups: DataFrame, closed: tuple[str, ...] = CLOSED_STATUSES) -> DataFrame:
+    """Claimed orders whose case is still open, in the order in which to work on them.
+
+    A case is an order and a claim kind.  It is open unless one of its follow-up rows has
+    a status in `closed` (lower-cased), or if nobody has opened it yet.  Cases with the most
+    items come first, then the oldest.  A line delivered several times counts once.
+    """
+    keys = ["kind", "order_no"]
+    cases = (claims.select("kind", order_number("order_id").alias("order_no"), "line_id", "quantity", "occurred_at")
+             .where(F.col("order_no").isNotNull()).distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("claim_lines"), F.sum("quantity").alias("items"),
+                                 F.min("occurred_at").alias("oldest_at")))
+    opened = (followups.select(_sheet_kind().alias("kind"), _followup_order().alias("order_no"),
+                               F.col("aberto_em").cast("timestamp_ntz").alias("opened_at"),
+                               F.lower(strip_ws("status")).isin(*closed).alias("closed"))
+              .where(F.col("order_no").isNotNull())
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("followups"), F.max("opened_at").alias("last_opened_at"),
+                                  F.max("closed").alias("closed")))
+    still_open = cases.join(opened, keys, "left").where(~F.coalesce("closed", F.lit(False)))
+    order = [F.desc("items"), F.asc_nulls_last("oldest_at"), F.asc("kind"), F.asc("order_no")]
+    placed = running_total(still_open.withColumn("_one", F.lit(1.0)), order, "_one", "_total", "_position")
+    return placed.select(F.col("_position").cast("bigint").alias("position"), *keys, "claim_lines", "items", "oldest_at",
+                         F.coalesce("followups", F.lit(0)).cast("bigint").alias("followups"), "last_opened_at")
+
+
 def reimbursement_audit(claims: DataFrame, alerts: DataFrame, followups: DataFrame) -> DataFrame:
     """Each payment of the follow-up sheets with what speaks against it.
 
@@ -184,6 +212,16 @@ w AS (SELECT courier, status, CASE WHEN claimed_at <= aberto_em
 SELECT courier, status, count(*) AS followups, count(days) AS timed, quantile_disc(days, 0.5) AS median_days,
        max(days) AS longest_days FROM w GROUP BY courier, status""")
 
+FOLLOWUP_WORKLIST_SQL = with_claims(f"""
+, lines AS (SELECT DISTINCT kind, {q.order_number('order_id')} AS order_no, line_id, quantity, occurred_at FROM claims),
+f AS (SELECT {_SHEET_KIND} AS kind, {_FOLLOWUP_ORDER} AS order_no, count(*) AS followups, max(aberto_em) AS last_opened_at,
+             bool_or(lower({q.strip('status')}) IN {CLOSED_STATUSES}) AS closed FROM followups GROUP BY 1, 2),
+c AS (SELECT kind, order_no, count(*) AS claim_lines, sum(quantity) AS items, min(occurred_at) AS oldest_at
+      FROM lines WHERE order_no IS NOT NULL GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY items DESC, oldest_at NULLS LAST, kind, order_no) AS position, kind, order_no,
+       claim_lines, items, oldest_at, coalesce(followups, 0) AS followups, last_opened_at
+FROM c LEFT JOIN f USING (kind, order_no) WHERE NOT coalesce(closed, false)""")
+
 RECOVER_UNKNOWN_CLAIMS_SQL = with_claims(f"""
 , records AS (
   SELECT {q.order_number('order_id')} AS o, 'customer' AS field, customer AS v FROM claims

@@ -19,7 +19,7 @@ from claimscope.functions import (
     parse_quantity, route_key,
 )
 from claimscope.operators import (
-    access, approx, audit, cases, filters, followups, geography, graph, orders, pareto, quality, rankings,
+    access, approx, audit, cases, filters, followups, forecasts, geography, graph, orders, pareto, quality, rankings,
     recurrence, reports, scorecards, service, spellings, summary, trends,
 )
 from claimscope.plans import dossiers
@@ -688,3 +688,18 @@ def access_counter_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for month in months + months[:1]:
         merges.merge_access_batch(spark, state, _in_month(log, "received_at", month))
     return merges.access_counter(spark, state)
+
+
+def followup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases for the follow-up team, those with the most items first."""
+    return cases.followup_worklist(_claims(spark, data_dir), read_table(spark, data_dir, "followups"))
+
+
+def late_claim_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items of each month so far and once its late claims have been exported."""
+    damage, shortage = (read_table(spark, data_dir, name).select(
+        F.lit(kind).alias("kind"), parse_claim_date("data_ocorrencia").alias("occurred_at"), "exported_at",
+        parse_quantity(quantity).alias("quantity"))
+        for name, kind, quantity in (("damage_claims", DAMAGE_FEED.kind, "qtd_reclamada"),
+                                     ("shortage_claims", SHORTAGE_FEED.kind, "cantidad_itens")))
+    return forecasts.late_claim_forecast(damage.unionByName(shortage))

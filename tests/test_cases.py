@@ -4,7 +4,7 @@ import datetime as dt
 import pytest
 
 from claimscope.constants import CLAIM_COLUMNS, UNKNOWN
-from claimscope.operators import cases, quantiles, service, spellings
+from claimscope.operators import cases, forecasts, quantiles, service, spellings
 from claimscope.plans.store import CLAIMS_SCHEMA
 from claimscope.sources.tables import RAW_SCHEMAS
 
@@ -100,3 +100,27 @@ def test_claim_rate_keeps_routes_of_either_side(spark, claims):
 def test_action_plan_names_only_known_values(claims):
     rows = service.branch_action_plan(claims, k=1).collect()
     assert [tuple(r) for r in rows] == [(1, "Sul", 6.0, 0.75, "Rui", 2.0, None, None, "7", 2.0)]
+
+
+def test_worklist_leaves_out_closed_cases(spark, claims, followups):
+    opened = _table(spark, "followups", {"row_no": 9, "sheet": "faltas", "pedido": "9", "aberto_em": _day(8), "status": "Aberto"},
+                    {"row_no": 10, "sheet": "faltas", "pedido": "9", "aberto_em": _day(6)})
+    # The damage case of order 12 was paid; its shortage case was never opened.
+    assert [tuple(r) for r in cases.followup_worklist(claims, followups.unionByName(opened)).orderBy("position").collect()] == [
+        (1, "Falta", "9", 1, 4.0, None, 2, _day(8)),
+        (2, "Falta", "12", 1, 1.0, _day(3), 0, None)]
+
+
+def test_forecast_raises_recent_months_by_earlier_growth(spark):
+    def line(claimed, exported, quantity):
+        month = lambda n: n and dt.datetime(2025 + (n - 1) // 12, (n - 1) % 12 + 1, 5)
+        return "Dano", month(claimed), month(exported), float(quantity)
+
+    # Month 11 grows from 10 to 15 to 18 items, month 12 from 10 to 25, and month 13 has 8 so far.
+    rows = [line(11, 11, 10), line(11, 12, 5), line(11, 13, 3), line(12, 11, 4), line(12, 12, 6), line(12, 13, 15),
+            line(13, 13, 8), line(14, 13, 99), line(None, 13, 7)]
+    lines = spark.createDataFrame(rows, "kind string, occurred_at timestamp_ntz, exported_at timestamp_ntz, quantity double")
+    found = {r.month: (r.reported, r.factor, r.expected) for r in forecasts.late_claim_forecast(lines).collect()}
+    assert found == {"2025-11": (18, 1, 18), "2025-12": (25, pytest.approx(1.2), pytest.approx(30)),
+                     "2026-01": (8, pytest.approx(2.4), pytest.approx(19.2))}
+    assert forecasts.late_claim_forecast(lines.limit(0)).count() == 0
