@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimscope.operators import audit, filters, pareto, summary
 from claimscope.plans import jobs
-from claimscope.plans.store import claims_table
+from claimscope.plans.store import build_claims, claims_table, in_folder_order
 
 
 def plan(df) -> str:
@@ -80,3 +80,7 @@ def test_empty_input_keeps_schema(spark, sf0001):
     out = pareto.abc_classes(claims)
     assert out.count() == 0 and out.columns == ["position", "courier", "items", "running_items",
                                                  "cum_share", "class"]
+
+
+def test_claims_are_stored_without_a_shuffle(spark, sf0001):
+    assert "Exchange" not in plan(in_folder_order(build_claims(spark, sf0001)))
