@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.constants import DAMAGE, SHORTAGE
+from claimscope.operators.checkpoints import checkpointed
 from claimscope.sources import sqltext as q
 
 
@@ -18,12 +19,13 @@ def late_claim_forecast(lines: DataFrame) -> DataFrame:
     A chain-ladder estimate: earlier months tell by what share items grow from one month
     of delay to the next, and a month is raised by the growth that still lies ahead of it.
     Months after the latest export are left out.  Claims are summed by claim month and
-    export month first, so all later steps work on a table as small as the calendar.
+    export month first, and the sums are kept: lines are read once, and all later steps
+    work on a table as small as the calendar.
 
     `lines` holds claim lines of both feeds with `kind`, `occurred_at`, `exported_at` and `quantity`.
     """
     summed = (lines.groupBy("kind", _month_number("occurred_at").alias("month"), _month_number("exported_at").alias("exported"))
-              .agg(F.sum("quantity").alias("items")))
+              .agg(F.sum("quantity").alias("items")).transform(checkpointed))
     cells = (summed.withColumn("latest", summed.agg(F.max("exported")).scalar())
              .where(F.col("month") <= F.col("latest"))
              .withColumn("delay", F.greatest(F.col("exported") - F.col("month"), F.lit(0))))

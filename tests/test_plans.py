@@ -3,6 +3,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from claimscope.functions import parse_claim_date
 from claimscope.operators import audit, filters, pareto, summary
 from claimscope.plans import jobs
 from claimscope.plans.store import build_claims, claims_table, in_folder_order
@@ -84,3 +85,8 @@ def test_empty_input_keeps_schema(spark, sf0001):
 
 def test_claims_are_stored_without_a_shuffle(spark, sf0001):
     assert "Exchange" not in plan(in_folder_order(build_claims(spark, sf0001)))
+
+
+def test_a_date_is_stripped_twice_at_most(spark):
+    text = plan(spark.range(1).select(parse_claim_date(F.col("id").cast("string"))))
+    assert 0 < text.count("trim(") <= 2
