@@ -1,6 +1,8 @@
 """Sketch-based estimates for very large claim volumes."""
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +10,17 @@ from claimscope.operators.audit import rule_input
 
 
 def approx_courier_fanout(claims: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per courier (HyperLogLog++, relative sd `rsd`).
+    """Estimated distinct customers per courier (HyperLogLog, relative sd `rsd`).
 
     Same input as the fan-out rule.  The sketch is merged map-side, so the
     cost per courier is bounded by the sketch size, however many lines or
-    customers it has.
+    customers it has.  Sketches of few customers are a short list, so a task can
+    hold those of very many couriers.
     """
-    return (rule_input(claims).groupBy("courier")
-            .agg(F.approx_count_distinct("customer", rsd).cast("double").alias("customers_est")))
+    # A sketch of 2^k registers has a relative sd of 1.04 / 2^(k/2).  Sketches skip empty text, hence the mark.
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "customer"), registers)
+    return (rule_input(claims).groupBy("courier").agg(F.hll_sketch_estimate(sketch).cast("double").alias("customers_est")))
 
 
 def approx_heavy_customers(claims: DataFrame, min_share: float = 0.01) -> DataFrame:

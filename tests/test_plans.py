@@ -90,3 +90,8 @@ def test_claims_are_stored_without_a_shuffle(spark, sf0001):
 def test_a_date_is_stripped_twice_at_most(spark):
     text = plan(spark.range(1).select(parse_claim_date(F.col("id").cast("string"))))
     assert 0 < text.count("trim(") <= 2
+
+
+def test_fanout_sketches_can_leave_memory(spark, sf0001):
+    # Object aggregates sort their rows once they hold many groups.
+    assert "ObjectHashAggregate" in plan(jobs.approx_courier_fanout(spark, sf0001))
