@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.operators.checkpoints import checkpointed
+
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -17,17 +19,22 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return micros(end) - micros(start)
 
 
+def counted_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The number of rows `n` of every group and `value`, kept so that `df` is computed once."""
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n")).transform(checkpointed)
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int],
-                    width: int = MICROS_PER_HOUR) -> DataFrame:
+                    width: int = MICROS_PER_HOUR, counted: bool = False) -> DataFrame:
     """Per group, the smallest `value` that at least the given percentage of its rows don't exceed.
 
     `value` is a whole number and `percents` maps result columns to percentages.
-    Values are counted first, combined map-side.  A histogram with bins of `width`
+    Values are counted first, unless `df` is `counted` already (by `counted_values`),
+    combined map-side.  A histogram with bins of `width`
     finds the bin that holds each quantile, and only the distinct values of that
     bin are put in order.  So no task sorts a whole group, however large it is.
     """
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_n"))
+    counts = ((df if counted else counted_values(df, keys, value)).where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), F.col("n").alias("_n"))
               .withColumn("_bin", F.expr(f"_v div {width} - CAST(_v < 0 AS INT)")))
     group = Window.partitionBy(*keys)
     bins = (counts.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_n"))

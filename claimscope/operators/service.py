@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions import clean_text, is_unknown_key, parse_claim_date, route_key
-from claimscope.operators.quantiles import MICROS_PER_DAY, exact_quantiles, micros_between
+from claimscope.operators.quantiles import MICROS_PER_DAY, counted_values, exact_quantiles, micros_between
 from claimscope.sources import sqltext as q
 from claimscope.sources.feeds import with_claims
 
@@ -25,8 +25,9 @@ def claim_aging(raw: DataFrame) -> DataFrame:
              .select("branch", F.date_format("occurred_at", "yyyy-MM").alias("month"),
                      micros_between("occurred_at", "exported_at").alias("delay")))
     keys = ["branch", "month"]
-    return (lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("claim_lines"))
-            .join(exact_quantiles(lines, keys, "delay", {"median": 50, "p95": 95}), keys, "left")
+    delays = counted_values(lines, keys, "delay")
+    return (delays.groupBy(*keys).agg(F.sum("n").alias("claim_lines"))
+            .join(exact_quantiles(delays, keys, "delay", {"median": 50, "p95": 95}, counted=True), keys, "left")
             .select(*keys, "claim_lines", (F.col("median") / MICROS_PER_DAY).alias("median_days"),
                     (F.col("p95") / MICROS_PER_DAY).alias("p95_days")))
 

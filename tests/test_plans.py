@@ -95,3 +95,9 @@ def test_a_date_is_stripped_twice_at_most(spark):
 def test_fanout_sketches_can_leave_memory(spark, sf0001):
     # Object aggregates sort their rows once they hold many groups.
     assert "ObjectHashAggregate" in plan(jobs.approx_courier_fanout(spark, sf0001))
+
+
+def test_raw_lines_are_read_once(spark, sf0001):
+    # The sums and counts are kept, so the plans of what follows read no feed.
+    assert "FileScan" not in plan(jobs.late_claim_forecast(spark, sf0001))
+    assert "FileScan" not in plan(jobs.claim_aging(spark, sf0001))
