@@ -117,7 +117,8 @@ def rule_hits(claims: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame:
                        ["position"], "left")
     low = lines.where(~(F.col("quantity") >= rules.repeated_min)).withColumn(
         "_repeat", F.lit(None).cast("boolean"))
-    flagged = join_spread(high.unionByName(low), fanout, ["courier"], ["position"], "left")
+    flagged = join_spread(high.unionByName(low), fanout, ["courier"], ["position"], "left",
+                          counted=lines)
     reasons = F.array_compact(F.array(
         F.when(F.col("quantity") >= rules.high_volume_min, F.lit(REASON_HIGH_VOLUME)),
         F.when(F.col("_repeat"), F.lit(REASON_REPEATED)),

@@ -6,7 +6,7 @@ carry a third of them.
 from pyspark.sql import functions as F
 
 from claimscope.constants import UNKNOWN
-from claimscope.operators import audit, pareto
+from claimscope.operators import audit, pareto, skew
 
 
 def hot_claims(spark, n: int = 3000):
@@ -38,3 +38,17 @@ def test_shares_with_a_hot_customer(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k][0] == b[k][0] and abs(a[k][1] - b[k][1]) < 1e-9
+
+
+def test_only_hot_keys_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEYS", 1)
+    rows = spark.range(300).select("id", F.when(F.col("id") % 3 > 0, F.lit("hot")).when(F.col("id") > 9, F.col("id").cast("string")).alias("k"))
+    per_key = rows.groupBy("k").agg(F.max("id").alias("m")).where("m % 2 = 1")
+    for how in ("inner", "left", "left_semi"):
+        got = skew.join_spread(rows, per_key, ["k"], ["id"], how)
+        want = rows.join(per_key, "k", how)
+        assert got.columns == want.columns
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    copied = spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("m"))
+    seen = skew.join_spread(copied.select("k"), copied.withColumn("at", F.lit(0)), ["k"], ["k"], "right")
+    assert seen.count() == 1000 + skew.SALTS - 1
