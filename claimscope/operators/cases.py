@@ -14,7 +14,7 @@ from claimscope.functions import (
     clean_text, is_unknown_key, order_number, parse_brazilian_number, route_key, strip_ws,
 )
 from claimscope.operators.filters import drop_blank_rows
-from claimscope.operators.quantiles import MICROS_PER_DAY, exact_quantiles, micros_between
+from claimscope.operators.quantiles import MICROS_PER_DAY, counted_values, exact_quantiles, micros_between
 from claimscope.operators.skew import join_spread
 from claimscope.operators.windows import running_total
 from claimscope.sources import sqltext as q
@@ -85,13 +85,13 @@ def followup_resolution_time(claims: DataFrame, followups: DataFrame) -> DataFra
                .where(F.col("order_no").isNotNull() & F.col("occurred_at").isNotNull())
                .groupBy("kind", "order_no").agg(F.min("occurred_at").alias("claimed_at")))
     dated = rows.where(F.col("order_no").isNotNull() & F.col("opened_at").isNotNull())
-    waits = (join_spread(dated, claimed, ["kind", "order_no"], ["row_no"])
-             .where(F.col("claimed_at") <= F.col("opened_at"))
-             .select("courier", "status", micros_between("claimed_at", "opened_at").alias("wait")))
     keys = ["courier", "status"]
-    timed = waits.groupBy(*keys).agg(F.count(F.lit(1)).alias("timed"), F.max("wait").alias("longest"))
+    waits = counted_values(join_spread(dated, claimed, ["kind", "order_no"], ["row_no"])
+                           .where(F.col("claimed_at") <= F.col("opened_at"))
+                           .select(*keys, micros_between("claimed_at", "opened_at").alias("wait")), keys, "wait")
+    timed = waits.groupBy(*keys).agg(F.sum("n").alias("timed"), F.max("wait").alias("longest"))
     return (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("followups"))
-            .join(timed, keys, "left").join(exact_quantiles(waits, keys, "wait", {"median": 50}), keys, "left")
+            .join(timed, keys, "left").join(exact_quantiles(waits, keys, "wait", {"median": 50}, counted=True), keys, "left")
             .select(*keys, "followups", F.coalesce("timed", F.lit(0)).cast("bigint").alias("timed"),
                     (F.col("median") / MICROS_PER_DAY).alias("median_days"),
                     (F.col("longest") / MICROS_PER_DAY).alias("longest_days")))
