@@ -142,8 +142,8 @@ def reimbursement_audit(claims: DataFrame, alerts: DataFrame, followups: DataFra
                .where(F.col("order_no").isNotNull()).distinct()
                .groupBy("order_no").agg(F.count(F.lit(1)).alias("_reasons")))
     found = join_spread(payments, claimed, ["kind", "order_no"], ["row_no"], "left")
-    found = join_spread(found, paid, ["sheet", "order_no"], ["row_no"], "left")
-    found = join_spread(found, reasons, ["order_no"], ["row_no"], "left")
+    found = join_spread(found, paid, ["sheet", "order_no"], ["row_no"], "left", counted=payments)
+    found = join_spread(found, reasons, ["order_no"], ["row_no"], "left", counted=payments)
     return found.select("row_no", "sheet", "courier", "order_no", "amount",
                         F.col("_claimed").isNull().alias("unclaimed"),
                         (F.coalesce("_payments", F.lit(0)) > 1).alias("repeated"),
