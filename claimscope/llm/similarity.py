@@ -405,7 +405,7 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         joined = compare(rest).join(end("one"), "one", "left").join(end("two"), "two", "left").select(
             *[F.coalesce(f"{name}_component", name).alias(name) for name in ("one", "two")])
         merged = label_components(joined, "one", "two").select(F.col("node").alias("component"), F.col("component").alias("lowest"))
-        named = join_spread(named, merged, ["component"], ["set"], "left").select("set", F.coalesce("lowest", "component").alias("component"))
+        named = join_spread(named, merged, ["component"], ["set"], "left", copy_all=True).select("set", F.coalesce("lowest", "component").alias("component"))
     named = named.transform(checkpointed)
     return sets.join(named, "set", "left").select("doc_id", "n_shingles",
                                                   F.coalesce("component", "doc_id").alias("component_id"))

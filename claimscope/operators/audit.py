@@ -89,7 +89,7 @@ def flag_courier_fanout(claims: DataFrame,
                         max_customers: int = FANOUT_MAX_CUSTOMERS) -> DataFrame:
     """All lines of couriers with more than max_customers distinct customers."""
     lines = rule_input(claims)
-    flagged = join_spread(lines, fanout_couriers(lines, max_customers), ["courier"], ["line_id"], "left_semi")
+    flagged = join_spread(lines, fanout_couriers(lines, max_customers), ["courier"], ["line_id"], "left_semi", copy_all=True)
     return _hits(flagged, REASON_FANOUT)
 
 
@@ -117,8 +117,7 @@ def rule_hits(claims: DataFrame, rules: RuleSet = RuleSet()) -> DataFrame:
                        ["position"], "left")
     low = lines.where(~(F.col("quantity") >= rules.repeated_min)).withColumn(
         "_repeat", F.lit(None).cast("boolean"))
-    flagged = join_spread(high.unionByName(low), fanout, ["courier"], ["position"], "left",
-                          counted=lines)
+    flagged = join_spread(high.unionByName(low), fanout, ["courier"], ["position"], "left", copy_all=True)
     reasons = F.array_compact(F.array(
         F.when(F.col("quantity") >= rules.high_volume_min, F.lit(REASON_HIGH_VOLUME)),
         F.when(F.col("_repeat"), F.lit(REASON_REPEATED)),

@@ -32,13 +32,13 @@ def _large_star(e: DataFrame) -> DataFrame:
     adj = _both_ways(e)
     low = adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     # v > u >= m, so no self-loop appears; repeats are removed by the small star.
-    return join_spread(adj.where("v > u"), low, ["u"], ["v"]).select(F.col("m").alias("u"), "v")
+    return join_spread(adj.where("v > u"), low, ["u"], ["v"], copy_all=True).select(F.col("m").alias("u"), "v")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Orient each edge from its larger end: v's smaller neighbours.
     low = e.groupBy("v").agg(F.min("u").alias("m"))
-    moved = join_spread(e, low, ["v"], ["u"]).select("u", F.col("m").alias("v"))
+    moved = join_spread(e, low, ["v"], ["u"], copy_all=True).select("u", F.col("m").alias("v"))
     return _normalize(moved.unionByName(low.select(F.col("v").alias("u"), F.col("m").alias("v"))))
 
 
@@ -73,13 +73,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     labels = (edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
               .repartitionByRange("node").sortWithinPartitions("node")
               .withColumn("id", F.monotonically_increasing_id()).transform(checkpointed))
-    numbered = join_spread(edges, labels.select(F.col("node").alias("src"), F.col("id").alias("u")), ["src"], ["dst"])
-    numbered = join_spread(numbered, labels.select(F.col("node").alias("dst"), F.col("id").alias("v")), ["dst"], ["src"])
+    numbered = join_spread(edges, labels.select(F.col("node").alias("src"), F.col("id").alias("u")), ["src"], ["dst"], copy_all=True)
+    numbered = join_spread(numbered, labels.select(F.col("node").alias("dst"), F.col("id").alias("v")), ["dst"], ["src"], copy_all=True)
     found = label_components(numbered, "u", "v").withColumnRenamed("node", "id")
     labelled = labels.join(found, "id", "left").select("node", F.coalesce("component", "id").alias("id")).transform(checkpointed)
     sizes = labelled.groupBy("id").agg(F.count(F.lit(1)).alias("size"))
     named = sizes.join(labels.withColumnRenamed("node", "component"), "id")
-    return join_spread(labelled, named, ["id"], ["node"]).select("node", "component", "size")
+    return join_spread(labelled, named, ["id"], ["node"], copy_all=True).select("node", "component", "size")
 
 
 def alert_components(alerts: DataFrame) -> DataFrame:

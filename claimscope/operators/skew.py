@@ -13,7 +13,8 @@ HOT_KEYS = 1000
 
 
 def join_spread(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str],
-                how: str = "inner", salts: int = SALTS, counted: DataFrame | None = None) -> DataFrame:
+                how: str = "inner", salts: int = SALTS, counted: DataFrame | None = None,
+                copy_all: bool = False) -> DataFrame:
     """Join `rows` with `per_key`, which has one row per key, over `salts` tasks for each hot key.
 
     The rows of a hot key are dealt by a hash of their columns `spread_by`, so a
@@ -23,8 +24,13 @@ def join_spread(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread
     joins by itself.
 
     Hot keys are found by counting `rows`.  Where these are costly to compute, pass as
-    `counted` a cheaper table that holds the same keys about as often.
+    `counted` a cheaper table that holds the same keys about as often.  With `copy_all`
+    every key is dealt and nothing is counted, which is faster where `per_key` is narrow or small.
     """
+    if copy_all:
+        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+        copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
     # The order is total, so both sides agree on the hot keys even if they are found twice.
     hot = ((rows if counted is None else counted).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
            .orderBy(F.desc("_n"), *keys).limit(HOT_KEYS)
