@@ -33,6 +33,7 @@ from claimscope.llm.bytescan import SpanHash, lower_ascii, mix, text_blocks, wor
 from claimscope.llm.columns import read_corpus_table, with_text_columns
 from claimscope.operators.checkpoints import checkpointed
 from claimscope.operators.graph import label_components
+from claimscope.operators.picking import rows_with_keys
 from claimscope.operators.skew import join_spread
 
 SHINGLE_WORDS = 5
@@ -373,7 +374,7 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
     def compare(some: DataFrame) -> DataFrame:
         wanted = some.select(F.explode(F.array("one", "two")).alias("doc_id")).distinct()
-        content = with_text_columns(source.join(wanted, "doc_id"), "text", [("shingles", T.BinaryType())],
+        content = with_text_columns(rows_with_keys(source, wanted, "doc_id"), "text", [("shingles", T.BinaryType())],
                                     lambda: lambda column: _shingle_column(column, words), keep=["doc_id"]).transform(checkpointed)
         side = lambda name: content.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
         return some.join(side("one"), "one").join(side("two"), "two").select(

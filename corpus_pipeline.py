@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from claimscope.llm import bpe, decontamination, language_id, personal_data, similarity
 from claimscope.llm.columns import read_corpus_table
+from claimscope.operators.checkpoints import checkpointed
+from claimscope.operators.picking import rows_without_keys
 from claimscope.plans.output import job_dir, write_table
 
 
@@ -29,8 +31,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    groups = similarity.similar_groups(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = similarity.similar_groups(docs).where("component_id < doc_id").select("doc_id").transform(checkpointed)
+    return rows_without_keys(docs, copies, "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
