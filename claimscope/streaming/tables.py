@@ -68,11 +68,19 @@ def merge_snapshot(spark: SparkSession, table_dir: str, updates: DataFrame,
 
     `name` (e.g. a stream's batch id) makes the merge idempotent: once a
     snapshot of that name is complete, merging it again writes nothing.  An
-    interrupted write leaves an incomplete folder that readers skip.
+    interrupted write leaves an incomplete folder that readers skip.  The updates
+    are used twice but computed once: a stream's batch may be costly.
     """
     if name and _has_complete(spark, table_dir, name):
         return
     folder = f"{table_dir}/{name + '-' if name else ''}{run_id()}"
-    current = latest_snapshot(spark, table_dir, updates.schema)
-    kept = current.join(updates.select(*keys), list(keys), "left_anti")
-    kept.unionByName(updates).write.parquet(folder)
+    if latest_complete(spark, table_dir) is None:
+        updates.write.parquet(folder)
+        return
+    updates = updates.persist()
+    try:
+        current = latest_snapshot(spark, table_dir, updates.schema)
+        kept = current.join(updates.select(*keys), list(keys), "left_anti")
+        kept.unionByName(updates).write.parquet(folder)
+    finally:
+        updates.unpersist()

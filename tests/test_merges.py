@@ -5,7 +5,7 @@ from claimscope.operators.access import access_counts
 from claimscope.plans.store import claims_table
 from claimscope.sources.tables import read_table
 from claimscope.streaming import merges
-from claimscope.streaming.tables import read_insert_only
+from claimscope.streaming.tables import latest_snapshot, merge_snapshot, read_insert_only
 
 
 def scratch() -> str:
@@ -46,3 +46,19 @@ def test_export_never_overwrites_a_given_folder(spark):
     with pytest.raises(AnalysisException):
         export_reports(spark, {"one": df.union(df)}, out)
     assert spark.read.parquet(out + "/one").count() == 1
+
+
+def test_snapshot_updates_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    table = scratch() + "/totals"
+    for start in (0, 5):
+        computed.value = 0
+        merge_snapshot(spark, table, spark.range(start, start + 10).mapInArrow(count, "id long"), ["id"])
+        assert computed.value == 10
+    assert sorted(r.id for r in latest_snapshot(spark, table, "id long").collect()) == list(range(15))
