@@ -123,7 +123,8 @@ def land_export(spark: SparkSession, exports_dir: str, export: Export, landing_d
     columns[export.file_column] = F.col("_file")
     if export.row_column:
         columns[export.row_column] = F.col("_file_no") * F.lit(ROWS_PER_FILE) + row
-    landed = lines.join(headers, "_path").where(row > 0)
+    # Every task gets all headers: lines are many times more, and none of them is moved.
+    landed = lines.join(F.broadcast(headers), "_path").where(row > 0)
     landed.select(*[columns[c.name].alias(c.name) for c in layout]).write.parquet(table_path(landing_dir, export.table))
     return True
 

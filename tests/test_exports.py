@@ -65,3 +65,14 @@ def test_wide_exports_lose_no_column(spark):
            + ";".join(["2026-03-04", *["x"] * 90, "Sul", "7", "900"]) + "\n")
     found = [(r.branch, r.quantity, r.order_id) for r in jobs.import_exports(spark, folder).collect()]
     assert found == [("Sul", 7.0, "900")]
+
+
+def test_lines_stay_where_they_are_when_they_get_their_file(spark, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.import_exports(spark, _exports()).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [kind" in plan and "SortMergeJoin [kind" not in plan
