@@ -42,6 +42,8 @@ SIMILARITY = 0.8
 # Groups up to this size are compared pair by pair; larger ones with their first member first.
 SMALL_GROUP = 8
 TILE_ROWS = 2048
+# So many entries travel with each row of a tile.
+LEAST_ENTRIES = 8
 # A task sorts its parts of the index in so many slices, one by one.
 SLICES = 4
 CELLS = 256
@@ -328,7 +330,7 @@ def _near_across(table: pa.Table, similarity: float) -> pa.Table:
     table = table.sort_by("node")
     node, component, side, size = (table[c].to_numpy() for c in ("node", "component", "side", "size"))
     cells = _cell_counts(table["cells"])
-    # A pair that meets at several entries is compared at the least of them only.
+    # A pair that has met at an earlier entry has been found there.
     earlier = [set(own) for own in table["earlier"].to_pylist()]
     one, two = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for row in range(len(node) - 1):
@@ -389,7 +391,8 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         .where("low != high").select("entry", F.ceil(F.col("rows") / TILE_ROWS).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     still_open = members.join(open_groups, "entry").transform(checkpointed)
-    entries = still_open.groupBy("node").agg(F.collect_list("entry").alias("entries"))
+    # The least entries of a set are enough to skip most repeated pairs; `distinct` removes the others.
+    entries = still_open.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("entry")), 1, LEAST_ENTRIES).alias("entries"))
     tiled = still_open.withColumn("side", tile).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "entry", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side",
