@@ -12,17 +12,18 @@ in different languages.
 """
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.bytescan import SpanHash, lower_ascii, text_blocks, utf8_column, word_spans
+from claimscope.llm.bytescan import SpanHash, lower_ascii, utf8_column, word_spans
 from claimscope.llm.columns import read_corpus_table, with_text_columns
 
 # Labelled texts per language that a model is fitted on.
@@ -35,7 +36,7 @@ SEQUENCE_WORDS = 48
 BATCH_SEQUENCES = 256
 TRAINING_STEPS = 150
 RATE = 0.3
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 1 << 20
 
 _LOWER = lower_ascii()
 _LETTER = np.zeros(256, bool)
@@ -224,34 +225,41 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", *,
     return with_text_columns(docs, text, fields, lambda: lambda column: _main_language(column, shared.value))
 
 
+def _alike(column: pa.Array) -> Iterator[np.ndarray]:
+    """Rows of a text column in groups of about `GROUP_BYTES`, texts of similar length together.
+
+    A group takes as many steps as its longest text has words, so small groups, which
+    need little memory, would be slow if each had a long text.
+    """
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    order = np.argsort(sizes, kind="stable")
+    group = np.cumsum(sizes[order], dtype=np.int64) // GROUP_BYTES
+    return iter(np.split(order, np.flatnonzero(np.diff(group)) + 1))
+
+
 def _main_language(column: pa.Array, model: LanguageModel) -> list[pa.Array]:
-    names, scores = [], []
-    for group in text_blocks(column, GROUP_BYTES):
-        parts, bounds, done = [np.empty((0, max(1, len(model.languages))), np.float32)], [np.zeros(1, np.int64)], 0
-        own = pa.LargeStringArray.from_buffers(
-            len(group.starts), pa.py_buffer(np.append(group.starts, len(group.data))), pa.py_buffer(group.data))
-        for block in text_blocks(own, GROUP_BYTES >> 3):
-            found, first = model.word_scores(block.data, block.starts)
-            parts.append(found)
-            bounds.append(first[1:] + done)
-            done += len(found)
-        first = np.concatenate(bounds)
-        chances = model.word_probabilities(np.concatenate(parts), first)
+    names = np.full(len(column), UNDETERMINED, object)
+    scores = np.zeros(len(column))
+    for rows in _alike(column):
+        data, bounds = utf8_column(column.take(pa.array(rows)))
+        starts, ends = bounds[:-1], bounds[1:]
+        found, first = model.word_scores(data, starts)
+        chances = model.word_probabilities(found, first)
         sums = np.zeros((len(chances) + 1, chances.shape[1]))
         np.cumsum(chances, axis=0, out=sums[1:])
         totals = sums[first[1:]] - sums[first[:-1]]
         sizes = np.diff(first)
         best = totals.argmax(axis=1)
         share = totals[np.arange(len(best)), best] / np.maximum(sizes, 1)
-        ascii_letters = np.add.reduceat(np.append(_LETTER[_LOWER[group.data]] & (group.data < 0x80), False).astype(np.int64),
-                                        np.minimum(group.starts, len(group.data)))
-        for row, size in enumerate(sizes.tolist()):
-            known = size and model.languages and (
-                (ascii_letters[row] and group.ends[row] > group.starts[row])
-                or _ANY_LETTER.search(group.data[group.starts[row]:group.ends[row]].tobytes().decode("utf-8", "replace")))
-            names.append(model.languages[best[row]] if known else UNDETERMINED)
-            # Sums over many texts differ in their last digits with the texts' order.
-            scores.append(min(1.0, round(float(share[row]), 5)) if known else 0.0)
+        ascii_letters = np.add.reduceat(np.append(_LETTER[_LOWER[data]] & (data < 0x80), False).astype(np.int64),
+                                        np.minimum(starts, len(data)))
+        for i, (row, size) in enumerate(zip(rows.tolist(), sizes.tolist())):
+            if size and model.languages and (
+                    (ascii_letters[i] and ends[i] > starts[i])
+                    or _ANY_LETTER.search(data[starts[i]:ends[i]].tobytes().decode("utf-8", "replace"))):
+                names[row] = model.languages[best[i]]
+                # Sums over many texts differ in their last digits with the texts' order.
+                scores[row] = min(1.0, round(float(share[i]), 5))
     return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
 

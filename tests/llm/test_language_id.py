@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -63,3 +64,16 @@ def test_neighbours_do_not_matter(spark, sf0001):
     backwards = [c.to_pylist()[::-1] for c in _main_language(pa.array(texts[::-1]), model)]
     alone = [_main_language(pa.array([t]), model) for t in texts]
     assert together == backwards == [[a[0][0].as_py() for a in alone], [a[1][0].as_py() for a in alone]]
+
+
+def test_memory_does_not_follow_the_batch():
+    model = fit([ENGLISH, GERMAN], ["en", "de"], steps=2)
+    texts = pa.array([(ENGLISH + GERMAN) * 10] * 4000)
+    tracemalloc.start()
+    try:
+        names, _ = _main_language(texts, model)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(names) == 4000
+    assert peak < 12 * texts.nbytes
