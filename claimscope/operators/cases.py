@@ -6,16 +6,17 @@ lines, and the lines of an order are dealt over several tasks.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.constants import DAMAGE, SHORTAGE
 from claimscope.functions import (
     clean_text, is_unknown_key, order_number, parse_brazilian_number, route_key, strip_ws,
 )
+from claimscope.operators.checkpoints import checkpointed
 from claimscope.operators.filters import drop_blank_rows
 from claimscope.operators.quantiles import MICROS_PER_DAY, counted_values, exact_quantiles, micros_between
-from claimscope.operators.skew import join_spread
+from claimscope.operators.skew import HOT_KEYS, join_spread
 from claimscope.operators.windows import running_total
 from claimscope.sources import sqltext as q
 from claimscope.sources.feeds import with_claims
@@ -30,6 +31,10 @@ PAID_STATUS = "ressarcido"
 CLOSED_STATUSES = (PAID_STATUS, "negado", "cancelado")
 
 
+# An order with more records than this may be numbered by several tasks.
+LARGE_ORDER = 1000
+
+
 def _sheet_kind() -> Column:
     kind = F.lit(None).cast("string")
     for sheet, name in SHEET_KINDS.items():
@@ -45,15 +50,15 @@ def order_claim_history(claims: DataFrame, followups: DataFrame) -> DataFrame:
     """Every claim line of an order and its follow-up rows, numbered in time order.
 
     A line delivered several times counts once.  Undated records come last; ties
-    go by source, then record.  Steps are taken from positions in one global order,
-    so even an order with a third of all records is spread over tasks.
+    go by source, then record.  The records of an order meet in one task, which numbers
+    them; those of the largest orders are spread over tasks instead.
     """
     text = F.lit(None).cast("string")
     lines = (claims.select(order_number("order_id").alias("order_no"), F.col("kind").alias("source"),
                            F.col("line_id").alias("record_id"), F.col("occurred_at").alias("happened_at"),
                            "customer", "courier", "branch", "quantity", "description",
                            text.alias("status"), text.alias("valor_ressarcimento"))
-             .where(F.col("order_no").isNotNull()).distinct())
+             .where(F.col("order_no").isNotNull()))
     rows = followups.select(
         _followup_order().alias("order_no"), F.lit("followup").alias("source"),
         F.col("row_no").cast("bigint").alias("record_id"),
@@ -63,12 +68,20 @@ def order_claim_history(claims: DataFrame, followups: DataFrame) -> DataFrame:
         "status", "valor_ressarcimento").where(F.col("order_no").isNotNull())
     claimed = lines.select("order_no").distinct()
     records = lines.unionByName(join_spread(rows, claimed, ["order_no"], ["record_id"]).select(*lines.columns))
-    order = [F.asc("order_no"), F.asc_nulls_last("happened_at"), F.asc("source"), F.asc("record_id")]
-    placed = running_total(records.withColumn("_one", F.lit(1.0)), order, "_one", "_total", "_position")
+    large = (records.groupBy("order_no").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_ORDER)
+             .orderBy(F.desc("_n"), "order_no").limit(HOT_KEYS).select("order_no").transform(checkpointed))
+    by_time = [F.asc_nulls_last("happened_at"), F.asc("source"), F.asc("record_id")]
+    # Copies of a line have its order, so they meet in the same task and whole records move once.
+    numbered = (records.join(F.broadcast(large), "order_no", "left_anti").repartition("order_no").distinct()
+                .withColumn("step", F.row_number().over(Window.partitionBy("order_no").orderBy(*by_time)).cast("bigint")))
+    columns = ["order_no", "step", *[c for c in lines.columns if c != "order_no"]]
+    if large.isEmpty():
+        return numbered.select(*columns)
+    spread = records.join(F.broadcast(large), "order_no", "left_semi").distinct().withColumn("_one", F.lit(1.0))
+    placed = running_total(spread, [F.asc("order_no"), *by_time], "_one", "_total", "_position")
     first = placed.groupBy("order_no").agg(F.min("_position").alias("_first"))
-    return (join_spread(placed, first, ["order_no"], ["record_id"])
-            .select("order_no", (F.col("_position") - F.col("_first") + 1).cast("bigint").alias("step"),
-                    *[c for c in lines.columns if c != "order_no"]))
+    stepped = placed.join(F.broadcast(first), "order_no").withColumn("step", (F.col("_position") - F.col("_first") + 1).cast("bigint"))
+    return numbered.select(*columns).unionByName(stepped.select(*columns))
 
 
 def followup_resolution_time(claims: DataFrame, followups: DataFrame) -> DataFrame:

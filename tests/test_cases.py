@@ -124,3 +124,14 @@ def test_forecast_raises_recent_months_by_earlier_growth(spark):
     assert found == {"2025-11": (18, 1, 18), "2025-12": (25, pytest.approx(1.2), pytest.approx(30)),
                      "2026-01": (8, pytest.approx(2.4), pytest.approx(19.2))}
     assert forecasts.late_claim_forecast(lines.limit(0)).count() == 0
+
+
+def test_order_history_puts_only_large_orders_into_one_global_order(claims, followups, monkeypatch):
+    def history():
+        return sorted(map(repr, cases.order_claim_history(claims.unionByName(claims), followups).collect()))
+
+    with monkeypatch.context() as without:
+        without.setattr(cases, "running_total", None)
+        small = history()
+    monkeypatch.setattr(cases, "LARGE_ORDER", 3)
+    assert len(small) > 4 and history() == small
