@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimscope.operators.audit import flag_courier_fanout
 from claimscope.plans import store
-from claimscope.plans.output import fingerprint
+from claimscope.plans.output import fingerprint, open_folders
 
 
 def test_companies_with_a_common_beginning_stay_apart(spark, sf0001):
@@ -50,3 +50,13 @@ def test_a_hot_courier_is_dealt_over_several_tasks(spark):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def test_lines_are_not_sorted_to_be_stored(spark, sf0001):
+    lines = store.in_folder_order(store.build_claims(spark, sf0001))
+    assert "Sort" not in lines._jdf.queryExecution().executedPlan().toString()
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    with open_folders(spark, 7):
+        assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key) == before
