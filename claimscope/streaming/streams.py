@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.constants import ALERT_COLUMNS, CLAIM_COLUMNS, HIGH_VOLUME_MIN
 from claimscope.operators.audit import flag_high_volume
+from claimscope.plans.output import open_folders
 from claimscope.sources.feeds import DAMAGE_FEED, SHORTAGE_FEED, conform_feed
 from claimscope.sources.tables import RAW_SCHEMAS
 from claimscope.streaming.tables import merge_snapshot
@@ -75,7 +76,9 @@ def incremental_claims_load(spark: SparkSession, damage_dir: str, shortage_dir:
     writer = (lines.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", table_dir)
               .partitionBy("kind"))
-    return _run(writer, available_now)
+    # A stream keeps the settings that it is started with.
+    with open_folders(spark):
+        return _run(writer, available_now)
 
 
 def stream_high_volume_alerts(spark: SparkSession, damage_dir: str, shortage_dir: str,
