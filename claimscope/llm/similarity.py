@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope.llm.bytescan import SpanHash, lower_ascii, mix, text_blocks, word_spans
-from claimscope.llm.columns import read_corpus_table, with_text_columns
+from claimscope.llm.columns import read_corpus_table, returning_memory, with_text_columns
 from claimscope.operators.checkpoints import checkpointed
 from claimscope.operators.graph import label_components
 from claimscope.operators.picking import rows_with_keys
@@ -39,6 +39,8 @@ from claimscope.operators.skew import join_spread
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
+# Shingling takes many times the memory of its text: small blocks are as fast and need less.
+SHINGLED_BYTES = 1 << 19
 # Groups up to this size are compared pair by pair; larger ones with their first member first.
 SMALL_GROUP = 8
 TILE_ROWS = 2048
@@ -187,7 +189,7 @@ class ShingleSets:
 
 def _set_columns(column: pa.Array, words: int) -> list[pa.Array]:
     counts, names, cells = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
-    for block in text_blocks(column):
+    for block in text_blocks(column, SHINGLED_BYTES):
         sets = ShingleSets.of(block.data, block.starts, words)
         counts.append(np.diff(sets.bounds))
         names.append(sets.identities())
@@ -197,7 +199,7 @@ def _set_columns(column: pa.Array, words: int) -> list[pa.Array]:
 
 def _shingle_column(column: pa.Array, words: int) -> list[pa.Array]:
     shingles = []
-    for block in text_blocks(column):
+    for block in text_blocks(column, SHINGLED_BYTES):
         sets = ShingleSets.of(block.data, block.starts, words)
         shingles += [sets.shingles[a:b].tobytes() for a, b in zip(sets.bounds, sets.bounds[1:])]
     return [pa.array(shingles, pa.binary())]
@@ -215,7 +217,7 @@ def _index(batches: Iterable[pa.RecordBatch], words: int, similarity: float, par
             entries, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             own = pa.LargeStringArray.from_buffers(
                 len(block.starts), pa.py_buffer(np.append(block.starts, len(block.data))), pa.py_buffer(block.data))
-            for small in text_blocks(own):
+            for small in text_blocks(own, SHINGLED_BYTES):
                 sets = ShingleSets.of(small.data, small.starts, words)
                 found, owner = sets.index_entries(similarity)
                 entries.append(found)
@@ -364,15 +366,15 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
                              lambda: lambda column: _set_columns(column, words), keep=["doc_id"]).transform(checkpointed)
     nodes = sets.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("cells").alias("cells")).transform(checkpointed)
-    met = (source.select("text").mapInArrow(lambda b: _index(b, words, similarity, parts),
+    met = (source.select("text").mapInArrow(lambda b: returning_memory(_index(b, words, similarity, parts)),
                                             "part int, entries binary, sets binary, held binary")
-           .repartition(parts, "part").mapInArrow(_meet, "entry long, one long, two long").transform(checkpointed))
+           .repartition(parts, "part").mapInArrow(lambda b: returning_memory(_meet(b)), "entry long, one long, two long").transform(checkpointed))
     known = lambda name: nodes.select(F.col("set").alias(name), F.col("node").alias(f"{name}_node"),
                                       F.col("size").alias(f"{name}_size"), F.col("cells").alias(f"{name}_cells"))
     pairs = (met.where("entry = 0").select("one", "two").distinct().join(known("one"), "one").join(known("two"), "two")
              .select(F.least("one_node", "two_node").alias("one"), F.greatest("one_node", "two_node").alias("two"),
                      (F.col("one_size") + F.col("two_size")).alias("sizes"), "one_cells", "two_cells")
-             .mapInArrow(lambda b: _near(b, similarity), "one long, two long").transform(checkpointed))
+             .mapInArrow(lambda b: returning_memory(_near(b, similarity)), "one long, two long").transform(checkpointed))
 
     def compare(some: DataFrame) -> DataFrame:
         wanted = some.select(F.explode(F.array("one", "two")).alias("doc_id")).distinct()
@@ -380,7 +382,7 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
                                     lambda: lambda column: _shingle_column(column, words), keep=["doc_id"]).transform(checkpointed)
         side = lambda name: content.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
         return some.join(side("one"), "one").join(side("two"), "two").select(
-            "one", "two", "one_shingles", "two_shingles").mapInArrow(lambda b: _alike(b, similarity), "one long, two long")
+            "one", "two", "one_shingles", "two_shingles").mapInArrow(lambda b: returning_memory(_alike(b, similarity)), "one long, two long")
 
     links = compare(pairs).transform(checkpointed)
     components = label_components(links, "one", "two")
