@@ -73,9 +73,11 @@ def fanout_couriers(lines: DataFrame, max_customers: int = FANOUT_MAX_CUSTOMERS)
 
 
 def flag_high_volume(claims: DataFrame, min_quantity: float = HIGH_VOLUME_MIN) -> DataFrame:
-    """Lines with quantity >= min_quantity."""
-    lines = rule_input(claims)
-    return _hits(lines.where(F.col("quantity") >= min_quantity), REASON_HIGH_VOLUME)
+    """Lines with quantity >= min_quantity.
+
+    Few lines have one, so customers are looked at last.
+    """
+    return _hits(rule_input(claims.where(F.col("quantity") >= min_quantity)), REASON_HIGH_VOLUME)
 
 
 def flag_repeated_claims(claims: DataFrame, min_quantity: float = REPEATED_MIN) -> DataFrame:
